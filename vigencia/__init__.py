@@ -8,6 +8,14 @@ percentage share. Every step is a function from DataFrames to a DataFrame, so
 Catalyst plans the whole report as one query.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from vigencia.period import Period
 
+# Python functions sent to executors (the few vectorized UDFs) are pickled by
+# value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["Period"]
