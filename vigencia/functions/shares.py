@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from vigencia.tables import PERCENT, WEIGHT
 
-_HUNDRED = F.lit(Decimal("100")).cast(PERCENT)
-_TEN_THOUSANDTH = F.lit(Decimal("0.0001"))
 
 
 def percent_weight(p1: Column, p2: Column) -> Column:
@@ -19,7 +17,10 @@ def percent_weight(p1: Column, p2: Column) -> Column:
     Percentages are on a 0-100 scale with four places, so the weight has at
     most twelve places and is exact in ``decimal(15,12)``.
     """
-    return (F.coalesce(p1, _HUNDRED) * F.coalesce(p2, _HUNDRED) * _TEN_THOUSANDTH).cast(WEIGHT)
+    hundred = F.lit(Decimal("100")).cast(PERCENT)
+    return (F.coalesce(p1, hundred) * F.coalesce(p2, hundred) * F.lit(Decimal("0.0001"))).cast(WEIGHT)
 
 
-ONE_WEIGHT = F.lit(Decimal("1")).cast(WEIGHT)
+def one_weight() -> Column:
+    """The weight of an unshared allocation."""
+    return F.lit(Decimal("1")).cast(WEIGHT)

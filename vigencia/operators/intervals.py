@@ -17,7 +17,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_FAR = F.lit("9999-12-31").cast("date")
+
+def _far() -> Column:
+    """A date later than any real one, standing for an open end."""
+    return F.lit("9999-12-31").cast("date")
 
 
 def _not_null(keys: Sequence[str]) -> Column:
@@ -69,7 +72,7 @@ def coalesce_spans(
     keys = list(keys)
     d = df.where(_not_null(keys) & well_formed(frm, to))
     per_day = d.groupBy(*keys, F.col(frm).alias("_f")).agg(
-        F.max(F.coalesce(F.col(to), _FAR)).alias("_t")
+        F.max(F.coalesce(F.col(to), _far())).alias("_t")
     )
     w = Window.partitionBy(*keys).orderBy("_f")
     prev_end = F.max("_t").over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -78,7 +81,7 @@ def coalesce_spans(
     tagged = tagged.withColumn("_span", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     spans = tagged.groupBy(*keys, "_span").agg(F.min("_f").alias("span_from"), F.max("_t").alias("_end"))
     return spans.select(
-        *keys, "span_from", F.when(F.col("_end") == _FAR, F.lit(None)).otherwise(F.col("_end")).alias("span_to")
+        *keys, "span_from", F.when(F.col("_end") == _far(), F.lit(None)).otherwise(F.col("_end")).alias("span_to")
     )
 
 

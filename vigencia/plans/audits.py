@@ -19,6 +19,7 @@ from vigencia.operators.allocation import operator_shares
 from vigencia.operators.intervals import overlap_pair_counts
 from vigencia.period import JULY_2017, Period
 from vigencia.plans import report
+from vigencia.session import shared_dir
 from vigencia.tables import Tables
 
 
@@ -120,13 +121,6 @@ def sibling_contract_multiplicity(t: Tables, period: Period = JULY_2017) -> Data
 
 # --- Operator groups: connected components ----------------------------------------
 
-def _checkpoint_dir(spark) -> str:
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for iterative jobs")
-    return d
-
-
 def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint_every: int = 1) -> DataFrame:
     """Component label per node: the smallest node in its component.
 
@@ -138,7 +132,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint
     spark = edges.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{_checkpoint_dir(spark).rstrip('/')}/components-{uuid.uuid4().hex}")
+        sc.setCheckpointDir(f"{shared_dir(spark)}/components-{uuid.uuid4().hex}")
     und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     und = und.where(F.col("a") != F.col("b")).distinct()
     nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()

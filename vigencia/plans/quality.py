@@ -14,6 +14,7 @@ from functools import reduce
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from vigencia.functions.temporal import active_in
 from vigencia.period import JULY_2017, Period
@@ -206,7 +207,7 @@ def normalize_text(s: str | None) -> str | None:
     return " ".join(s.split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normalize_name(names: pd.Series) -> pd.Series:
     """Comparable form of a name, vectorized over an Arrow batch."""
     return names.map(normalize_text, na_action="ignore")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigencia.functions.temporal import active_in, covers, overlaps, share_a_day
@@ -44,13 +44,15 @@ def interval_anomalies(t: Tables) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-_FAR = F.lit("9999-12-31").cast("date")
+def _far() -> Column:
+    """A date later than any real one, standing for an open end."""
+    return F.lit("9999-12-31").cast("date")
 
 
 def _spell_order(p: str):
     """Total order of distinct spells: start, end (NULL last), typology, name."""
     return F.struct(
-        F.col(f"{p}desde_dt"), F.coalesce(F.col(f"{p}hasta_dt"), _FAR), F.col(f"{p}hasta_dt").isNull(),
+        F.col(f"{p}desde_dt"), F.coalesce(F.col(f"{p}hasta_dt"), _far()), F.col(f"{p}hasta_dt").isNull(),
         F.col(f"{p}tpent_id").isNotNull(), F.coalesce(F.col(f"{p}tpent_id"), F.lit("")),
         F.col(f"{p}elmun_nm").isNotNull(), F.coalesce(F.col(f"{p}elmun_nm"), F.lit("")),
     )

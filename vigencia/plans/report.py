@@ -35,7 +35,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigencia.functions.shares import ONE_WEIGHT
+from vigencia.functions.shares import one_weight
 from vigencia.functions.temporal import active_in, covers, overlaps
 from vigencia.operators.allocation import operator_shares
 from vigencia.period import DATA_SPAN, JULY_2017, Period
@@ -306,18 +306,16 @@ def _sum_times(measure: str) -> Column:
 
 def _weighted(total: Column) -> Column:
     """``total * coalesce(w, 1)`` kept exact at 16 places."""
-    return (total.cast("decimal(22,4)") * F.coalesce(F.col("w"), ONE_WEIGHT)).cast(AMOUNT)
-
-
-_ZERO = F.lit(0).cast("bigint")
+    return (total.cast("decimal(22,4)") * F.coalesce(F.col("w"), one_weight())).cast(AMOUNT)
 
 
 def _with_defaults(df: DataFrame) -> DataFrame:
+    zero = F.lit(0).cast("bigint")
     return (
         df.withColumn("tpgfa_id", F.coalesce("tpgfa_id", "tpent_id"))
-        .withColumn("proce_id", F.coalesce("proce_id", _ZERO))
-        .withColumn("operador_id", F.coalesce("operador_id", _ZERO))
-        .withColumn("ute_id", F.coalesce("ute_id", _ZERO))
+        .withColumn("proce_id", F.coalesce("proce_id", zero))
+        .withColumn("operador_id", F.coalesce("operador_id", zero))
+        .withColumn("ute_id", F.coalesce("ute_id", zero))
     )
 
 
