@@ -187,6 +187,23 @@ def current_fact_keys(population: DataFrame, scope: Scope, latest: bool = True)
 # Stage 2: links from fact keys to dimension rows
 # ---------------------------------------------------------------------------
 
+def _sibling_counts(x: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Contract rows with the same activity and provider overlapping each fact interval.
+
+    Counted once per distinct (activity, provider, fact interval), taken from
+    the shortest prefix of the link chain, so the rest of the chain is built
+    once.
+    """
+    sib_keys = x.select("ugact_id", "unfac_id", "desde_dt", "hasta_dt").distinct()
+    siblings = contracts.select(
+        "ugact_id", "unfac_id", F.col("desde_dt").alias("uf_from"), F.col("hasta_dt").alias("uf_to")
+    ).where(F.col("uf_from").isNotNull())
+    return _join(
+        sib_keys, siblings, ["ugact_id", "unfac_id"],
+        residual=overlaps("uf_from", "uf_to", "desde_dt", "hasta_dt"),
+    ).groupBy("ugact_id", "unfac_id", "desde_dt", "hasta_dt").agg(F.count(F.lit(1)).alias("n_uf"))
+
+
 def _fact_links(keys: DataFrame, t: Tables, scope: Scope) -> DataFrame:
     """Fact keys joined to every matching contract, activity, municipality and
     provider row, with multiplicity ``_n``; one row per distinct combination of
@@ -202,6 +219,7 @@ def _fact_links(keys: DataFrame, t: Tables, scope: Scope) -> DataFrame:
 
     contracts = t["contracts"]
     x = _join(x, contracts.select("ufuga_id", "ugact_id", "unfac_id"), ["ufuga_id"])
+    x = x.join(_sibling_counts(x, contracts), on=["ugact_id", "unfac_id", "desde_dt", "hasta_dt"])
 
     periods = t["contract_periods"].where(scope.fact_filter())
     x = _join(x, _count(periods, ["ufuga_id", "desde_dt"], "n_p"), ["ufuga_id", "desde_dt"])
@@ -238,18 +256,6 @@ def _fact_links(keys: DataFrame, t: Tables, scope: Scope) -> DataFrame:
 
     x = _join(x, _count(contracts, ["ufuga_id", "ugact_id"], "n_uf2"), ["ufuga_id", "ugact_id"])
 
-    # Sibling contracts: same activity and provider, overlapping the fact.
-    # Counted per distinct (activity, provider, fact interval), not per row.
-    sib_keys = x.select("ugact_id", "unfac_id", "desde_dt", "hasta_dt").distinct()
-    siblings = contracts.select(
-        "ugact_id", "unfac_id", F.col("desde_dt").alias("uf_from"), F.col("hasta_dt").alias("uf_to")
-    ).where(F.col("uf_from").isNotNull())
-    sib = _join(
-        sib_keys, siblings, ["ugact_id", "unfac_id"],
-        residual=overlaps("uf_from", "uf_to", "desde_dt", "hasta_dt"),
-    ).groupBy("ugact_id", "unfac_id", "desde_dt", "hasta_dt").agg(F.count(F.lit(1)).alias("n_uf"))
-    x = x.join(sib, on=["ugact_id", "unfac_id", "desde_dt", "hasta_dt"])
-
     n = F.col("n_p") * F.col("n_v2") * F.col("n_uf2") * F.col("n_uf")
     return x.withColumn("_n", n).drop("n_p", "n_v2", "n_uf2", "n_uf")
 

@@ -282,3 +282,30 @@ def fact_municipality_typology(spark: SparkSession, root: str) -> DataFrame:
 
 def provider_contract_overlap(spark: SparkSession, root: str) -> DataFrame:
     return relations.provider_contract_overlap(_t(spark, root))
+
+
+# --- Maintained tables ---------------------------------------------------------------------
+
+def _fresh_folder(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    from vigencia.session import shared_dir
+
+    return f"{shared_dir(spark)}/vigencia-{name}-{uuid.uuid4().hex}"
+
+
+def monthly_report_backfill(spark: SparkSession, root: str, out: str | None = None,
+                            months_per_job: int = 24) -> DataFrame:
+    """Backfill the monthly report table (into ``out`` or a fresh shared folder) and read it."""
+    from vigencia.plans import maintenance
+
+    out = out or _fresh_folder(spark, "monthly-report")
+    return maintenance.backfill_monthly_report(_t(spark, root), out, months_per_job=months_per_job).read()
+
+
+def merge_population_increments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the fact table's daily loads into a current-facts table and read it."""
+    from vigencia.plans import maintenance
+
+    out = out or _fresh_folder(spark, "current-facts")
+    return maintenance.merge_population_increments(_pop(spark, root), out).read().drop("month_start")
