@@ -309,3 +309,17 @@ def merge_population_increments(spark: SparkSession, root: str, out: str | None
 
     out = out or _fresh_folder(spark, "current-facts")
     return maintenance.merge_population_increments(_pop(spark, root), out).read().drop("month_start")
+
+
+# --- Models ----------------------------------------------------------------------------------
+
+def restatement_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    from vigencia.plans import models
+
+    return models.restatement_risk_model(_t(spark, root))
+
+
+def provider_name_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from vigencia.plans import models
+
+    return models.provider_name_clusters(read_table(spark, root, "providers"))
