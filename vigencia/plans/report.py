@@ -32,7 +32,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigencia.functions.shares import one_weight
@@ -190,18 +190,51 @@ def current_fact_keys(population: DataFrame, scope: Scope, latest: bool = True)
 def _sibling_counts(x: DataFrame, contracts: DataFrame) -> DataFrame:
     """Contract rows with the same activity and provider overlapping each fact interval.
 
-    Counted once per distinct (activity, provider, fact interval), taken from
-    the shortest prefix of the link chain, so the rest of the chain is built
-    once.
+    Counted once per distinct (activity, provider, fact interval), from the
+    shortest prefix of the link chain. A contract ``c`` overlaps a fact
+    ``[D, H]`` when ``c.from <= H`` and ``coalesce(c.to, D) >= D``. For
+    well-formed contracts and facts that count is ``S(H) - E(D)``: contracts
+    started by ``H`` minus contracts ended before ``D``. Both are running
+    sums over start and end events aggregated per day, so a pair holding many
+    contracts costs a window over its distinct days, never a product of
+    contracts and intervals. Inverted contracts or facts take the plain join.
     """
-    sib_keys = x.select("ugact_id", "unfac_id", "desde_dt", "hasta_dt").distinct()
-    siblings = contracts.select(
-        "ugact_id", "unfac_id", F.col("desde_dt").alias("uf_from"), F.col("hasta_dt").alias("uf_to")
-    ).where(F.col("uf_from").isNotNull())
-    return _join(
-        sib_keys, siblings, ["ugact_id", "unfac_id"],
-        residual=overlaps("uf_from", "uf_to", "desde_dt", "hasta_dt"),
-    ).groupBy("ugact_id", "unfac_id", "desde_dt", "hasta_dt").agg(F.count(F.lit(1)).alias("n_uf"))
+    g = ["ugact_id", "unfac_id"]
+    q = x.select(*g, "desde_dt", "hasta_dt").distinct()
+    c = contracts.select(*g, F.col("desde_dt").alias("uf_from"), F.col("hasta_dt").alias("uf_to")).where(
+        F.col("uf_from").isNotNull() & F.col("ugact_id").isNotNull() & F.col("unfac_id").isNotNull()
+    )
+    regular = c.where(F.col("uf_to").isNull() | (F.col("uf_to") >= F.col("uf_from")))
+    inverted = c.where(F.col("uf_to") < F.col("uf_from"))
+
+    events = regular.select(*g, F.col("uf_from").alias("_d"), F.lit(1).alias("_s"), F.lit(0).alias("_e"))
+    events = events.unionByName(regular.where(F.col("uf_to").isNotNull()).select(
+        *g, F.date_add("uf_to", 1).alias("_d"), F.lit(0).alias("_s"), F.lit(1).alias("_e")
+    ))
+    events = events.groupBy(*g, "_d").agg(F.sum("_s").alias("_s"), F.sum("_e").alias("_e"))
+    events = events.withColumn("_q", F.lit(0))
+    points = q.select(*g, F.col("hasta_dt").alias("_d")).unionByName(q.select(*g, F.col("desde_dt").alias("_d")))
+    points = points.distinct().select(*g, "_d", F.lit(0).alias("_s"), F.lit(0).alias("_e"), F.lit(1).alias("_q"))
+    w = Window.partitionBy(*g).orderBy("_d", "_q").rowsBetween(Window.unboundedPreceding, 0)
+    steps = events.unionByName(points).select(
+        *g, "_d", "_q", F.sum("_s").over(w).alias("started"), F.sum("_e").over(w).alias("ended")
+    ).where(F.col("_q") == 1)
+    started = steps.select(*g, F.col("_d").alias("hasta_dt"), "started")
+    ended = steps.select(*g, F.col("_d").alias("desde_dt"), "ended")
+    well = q.where(F.col("hasta_dt") >= F.col("desde_dt"))
+    by_steps = (
+        well.join(started, [*g, "hasta_dt"]).join(ended, [*g, "desde_dt"])
+        .select(*g, "desde_dt", "hasta_dt", (F.col("started") - F.col("ended")).alias("n"))
+    )
+
+    def plain(facts: DataFrame, rows: DataFrame) -> DataFrame:
+        return _join(facts, rows, g, residual=overlaps("uf_from", "uf_to", "desde_dt", "hasta_dt")).groupBy(
+            *g, "desde_dt", "hasta_dt"
+        ).agg(F.count(F.lit(1)).alias("n"))
+
+    odd = plain(q, inverted).unionByName(plain(q.where(F.col("hasta_dt") < F.col("desde_dt")), regular))
+    total = by_steps.unionByName(odd).groupBy(*g, "desde_dt", "hasta_dt").agg(F.sum("n").alias("n_uf"))
+    return total.where(F.col("n_uf") > 0)
 
 
 def _fact_links(keys: DataFrame, t: Tables, scope: Scope) -> DataFrame:
