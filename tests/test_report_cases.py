@@ -73,46 +73,46 @@ def ventures(rows, op=None):
 
 def case(name):
     rows = base_rows()
-    if name == "g2":
+    if name == "venture_members_split":
         ventures(rows)
-    elif name == "g3":
+    elif name == "direct_assignment_lost":
         rows["assignments"] = [(50, None, 900, Decimal(80), "S", *OPEN)]
-    elif name == "g4":
+    elif name == "operator_and_venture":
         ventures(rows, op=900)
-    elif name == "g5":
+    elif name == "restated_version":
         rows["population"].append((70, 2, Decimal(1100), Decimal(2200), D(2017, 7, 1), D(2017, 7, 31), LOAD))
-    elif name == "g6":
+    elif name == "tied_top_versions":
         rows["population"].append((70, 1, Decimal(10), Decimal(20), D(2017, 7, 1), D(2017, 7, 31), LOAD))
-    elif name == "g7":
+    elif name == "mid_month_fact":
         rows["population"].append((70, 1, Decimal(5), Decimal(6), D(2017, 7, 16), D(2017, 7, 31), LOAD))
         rows["contract_periods"].append((50, D(2017, 7, 16)))
-    elif name == "g8":
+    elif name == "sibling_contract":
         rows["contracts"].append((51, 20, "40", *OPEN))
-    elif name == "g9":
+    elif name == "billing_and_process_defaults":
         rows["billing_types"] = [("30", "B1", D(2017, 1, 1), D(2017, 6, 30))]
         rows["municipal_services"] = [(60, "30", "0113", None, *OPEN)]
-    elif name == "g10a":
+    elif name == "activity_ends_on_first_day":
         rows["managed_activities"] = [(20, 10, "UG1", "UA1", 1, "01", D(2017, 1, 1), D(2017, 7, 1))]
-    elif name == "g10b":
+    elif name == "activity_ended_before":
         rows["managed_activities"] = [(20, 10, "UG1", "UA1", 1, "01", D(2017, 1, 1), D(2017, 6, 30))]
-    elif name == "g11":
+    elif name == "service_not_covering_fact":
         rows["contract_services"] = [(70, 50, 60, D(2017, 1, 1), D(2017, 7, 15))]
-    elif name == "g12":
+    elif name == "open_fact":
         rows["population"] = [(70, 1, Decimal(1000), Decimal(2000), D(2017, 7, 1), None, LOAD)]
-    elif name == "g13":
+    elif name == "repeated_period_registration":
         rows["contract_periods"].append((50, D(2017, 7, 1)))
-    elif name == "g14":
+    elif name == "expired_assignment":
         ventures(rows)
         rows["assignments"] = [(50, 7, None, Decimal(50), "N", D(2017, 1, 1), D(2017, 1, 31))]
-    elif name == "g15a":
+    elif name == "expired_contract_alone":
         rows["contracts"] = [(50, 20, "40", D(2017, 1, 1), D(2017, 6, 30))]
-    elif name == "g15b":
+    elif name == "expired_contract_with_sibling":
         rows["contracts"] = [(50, 20, "40", D(2017, 1, 1), D(2017, 6, 30)), (51, 20, "40", *OPEN)]
-    elif name == "g16":
+    elif name == "inverted_activity_starting_in_period":
         rows["managed_activities"] = [(20, 10, "UG1", "UA1", 1, "01", D(2017, 7, 15), D(2017, 6, 1))]
-    elif name == "g17":
+    elif name == "non_collection_activity":
         rows["managed_activities"] = [(20, 10, "UG1", "UA1", 3, "01", *OPEN)]
-    elif name == "g18":
+    elif name == "no_facts":
         rows["population"] = []
     return rows
 
@@ -123,36 +123,36 @@ VENTURE_ROWS = [
 ]
 
 DETAIL = {
-    "g1": [row(1000, 2000)],
-    "g2": VENTURE_ROWS,
-    "g3": [row(1000, 2000)],
-    "g4": [
+    "base": [row(1000, 2000)],
+    "venture_members_split": VENTURE_ROWS,
+    "direct_assignment_lost": [row(1000, 2000)],
+    "operator_and_venture": [
         row("300", "600", op=900, pct=Decimal("50.0000"), ute=7, pct_ute=Decimal("50.0000"), flag="N"),
         row("200", "400", op=900, pct=Decimal("50.0000"), ute=7, pct_ute=Decimal("50.0000"), flag="N"),
     ],
-    "g5": [row(1100, 2200)],
-    "g6": [row(1000, 2000), row(10, 20)],
-    "g7": [row(1000, 2000), row(5, 6, desde=D(2017, 7, 16))],
-    "g8": [row(2000, 4000)],
-    "g9": [row(1000, 2000, head=BASE[:8] + ("URB", 0) + BASE[10:])],
-    "g10a": [row(1000, 2000)],
-    "g10b": [],
-    "g11": [],
-    "g12": [],
-    "g13": [row(2000, 4000)],
-    "g14": VENTURE_ROWS,
-    "g15a": [],
-    "g15b": [row(1000, 2000)],
-    "g16": [row(1000, 2000)],
-    "g17": [],
-    "g18": [],
+    "restated_version": [row(1100, 2200)],
+    "tied_top_versions": [row(1000, 2000), row(10, 20)],
+    "mid_month_fact": [row(1000, 2000), row(5, 6, desde=D(2017, 7, 16))],
+    "sibling_contract": [row(2000, 4000)],
+    "billing_and_process_defaults": [row(1000, 2000, head=BASE[:8] + ("URB", 0) + BASE[10:])],
+    "activity_ends_on_first_day": [row(1000, 2000)],
+    "activity_ended_before": [],
+    "service_not_covering_fact": [],
+    "open_fact": [],
+    "repeated_period_registration": [row(2000, 4000)],
+    "expired_assignment": VENTURE_ROWS,
+    "expired_contract_alone": [],
+    "expired_contract_with_sibling": [row(1000, 2000)],
+    "inverted_activity_starting_in_period": [row(1000, 2000)],
+    "non_collection_activity": [],
+    "no_facts": [],
 }
 
 MERGED_DIFFERS = {
-    "g4": [row("500", "1000", op=900, pct=Decimal("50.0000"), ute=7, pct_ute=Decimal("50.0000"), flag="N")],
-    "g5": [row(2100, 4200)],
-    "g6": [row(1010, 2020)],
-    "g7": [row(1000, 2000)],
+    "operator_and_venture": [row("500", "1000", op=900, pct=Decimal("50.0000"), ute=7, pct_ute=Decimal("50.0000"), flag="N")],
+    "restated_version": [row(2100, 4200)],
+    "tied_top_versions": [row(1010, 2020)],
+    "mid_month_fact": [row(1000, 2000)],
 }
 
 
@@ -170,7 +170,7 @@ def test_merged_report(spark, name):
 
 
 def test_monthly_report_matches_single_period(spark):
-    rows = case("g7")
+    rows = case("mid_month_fact")
     rows["population"].append((70, 1, Decimal(7), Decimal(8), D(2017, 8, 1), D(2017, 8, 31), LOAD))
     rows["contract_periods"].append((50, D(2017, 8, 1)))
     t = frames(spark, rows)

@@ -357,7 +357,7 @@ def allocate_merged(rows: DataFrame, extra_keys: Sequence[str] = ()) -> DataFram
 
 
 def allocation_report(t: Tables, period: Period = JULY_2017) -> DataFrame:
-    """The period report with the statement's semantics (latest versions, detail grain)."""
+    """The period report, detail profile: latest versions, grouped with the raw share columns."""
     return allocate_detail(allocated_rows(t, Scope(period)))
 
 
@@ -367,7 +367,7 @@ def merged_period(d: dt.date, end_floor: dt.date = JULY_2017.end) -> Period:
 
 
 def allocation_report_merged(t: Tables, d: dt.date = JULY_2017.start) -> DataFrame:
-    """The report as the batch job computes it.
+    """The period report, merged profile.
 
     Facts are the rows starting exactly on ``d``, every version added together;
     rows are merged on the sixteen output dimensions and sorted by unit,
