@@ -60,6 +60,7 @@ def all_sql() -> dict[str, str]:
         "allocation_report": report_sql(),
         "report_as_of_load": report_sql(population=_AS_OF),
         "drill_down_report": f"SELECT * FROM (\n{report_sql()}\n) r WHERE {_DRILL}",
+        "monthly_report": monthly,
         "monthly_report_backfill": monthly,
         "incremental_report_refresh": monthly,
         "streaming_report_refresh": monthly,
