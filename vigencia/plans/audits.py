@@ -8,7 +8,6 @@ of those cases.
 
 from __future__ import annotations
 
-import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -16,10 +15,10 @@ from pyspark.sql import functions as F
 
 from vigencia.functions.temporal import overlaps
 from vigencia.operators.allocation import operator_shares
+from vigencia.operators.components import connected_components
 from vigencia.operators.intervals import overlap_pair_counts
 from vigencia.period import JULY_2017, Period
 from vigencia.plans import report
-from vigencia.session import shared_dir
 from vigencia.tables import Tables
 
 
@@ -119,37 +118,7 @@ def sibling_contract_multiplicity(t: Tables, period: Period = JULY_2017) -> Data
     )
 
 
-# --- Operator groups: connected components ----------------------------------------
-
-def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint_every: int = 1) -> DataFrame:
-    """Component label per node: the smallest node in its component.
-
-    ``edges`` has columns ``a`` and ``b`` of one orderable type. Labels spread
-    by min-propagation along edges until no label changes; each round is a
-    join and an aggregate, and lineage is cut with ``checkpoint`` after each
-    round (by default) so a lost executor recomputes only from the last one.
-    """
-    spark = edges.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_dir(spark)}/components-{uuid.uuid4().hex}")
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    und = und.where(F.col("a") != F.col("b")).distinct()
-    nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
-    labels = nodes.withColumn("label", F.col("node"))
-    for i in range(max_iterations):
-        spread = und.join(labels, und["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        new = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-
+# --- Operator groups ---------------------------------------------------------------
 
 def operator_groups(venture_members: DataFrame, assignments: DataFrame) -> DataFrame:
     """Operators linked through shared ventures, as connected components.
@@ -178,7 +147,7 @@ def operator_groups(venture_members: DataFrame, assignments: DataFrame) -> DataF
     ).distinct()
     labels = connected_components(edges)
     labeled = labels.where(F.col("node.kind") == 0).select(
-        F.col("node.id").alias("operador_id"), F.col("label.id").alias("group_id")
+        F.col("node.id").alias("operador_id"), F.col("component.id").alias("group_id")
     )
     out = operators.join(labeled, "operador_id", "left").withColumn(
         "group_id", F.coalesce("group_id", "operador_id")

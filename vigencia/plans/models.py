@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from vigencia.plans.audits import connected_components
+from vigencia.operators.components import connected_components
 from vigencia.tables import Tables
 
 # --- Restatement risk -------------------------------------------------------------
@@ -152,7 +152,7 @@ def provider_name_clusters(providers: DataFrame, max_distance: float = 0.2) -> D
     ).where(F.col("a") < F.col("b"))
     selfs = names.select(F.col("canon").alias("a"), F.col("canon").alias("b"))
     labels = connected_components(pairs.unionByName(selfs))
-    clusters = labels.select(F.col("node").alias("canon"), F.col("label").alias("cluster_id"))
+    clusters = labels.select(F.col("node").alias("canon"), F.col("component").alias("cluster_id"))
     sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     out = p.join(clusters, "canon", "left").join(sizes, "cluster_id", "left")
     return out.select("prove_id", "prove_nm", "canon", "cluster_id", F.col("cluster_size").cast("bigint"))

@@ -30,3 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return d.rstrip("/")
+
+
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Lets ``checkpoint()`` write to the shared folder the cluster names."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
