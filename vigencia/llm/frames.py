@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigencia.session import shared_dir
+
 #: Rows up to which a table of a few numbers a row is sent to every executor.
 BROADCAST_ROWS = 2_000_000
 
@@ -32,3 +35,10 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.R
 def parts(spark: SparkSession) -> int:
     """How many parts a shuffle of this session has."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as written to the cluster's shared folder: a checkpoint that takes less room for many narrow rows."""
+    path = f"{shared_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,7 +10,7 @@ as pairs:
    settles most documents. Within a batch, a shingle that several sets hold is
    known to be shared and does not travel to the other batches' copies.
 3. Sets that share enough shingles gather in candidate groups, each set in one.
-   The shingles that most sets share are left out as far as the threshold allows,
+   Those shingles that most sets share are left out as far as the threshold allows,
    so a passage that many documents quote does not draw them together.
 4. Signature trees find the exact links in each candidate group. A large group is
    cut into blocks, each with the group's first set; only sets that don't reach
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigencia.llm.frames import broadcast_if_small, parts, slices
+from vigencia.llm.frames import broadcast_if_small, parts, slices, written
 from vigencia.llm.shingles import mix, shingle_sets
 from vigencia.llm.signature_tree import linked_groups
 from vigencia.operators.components import connected_components
@@ -50,7 +50,7 @@ def _needed(n, percent: int):
 
 def _shared_head(n, percent: int):
     """Of the dealt-out shingles of two linked sets with n in the smaller one, so many are common."""
-    return 1 + n * (100 - percent) // 300
+    return 1 + n * (100 - percent) // 100
 
 
 def jaccard_groups(
@@ -133,27 +133,28 @@ def _shared_shingles(texts: DataFrame, words: int, percent: int, regions: int) -
                     owners.append(own)
             if not heads:
                 continue
-            owner = np.repeat(np.array(owners, np.int64), [len(h) for h in heads])
+            owner = np.repeat(np.arange(len(owners)), [len(h) for h in heads])
             spread = mix(np.concatenate(heads) + np.uint64(1))
-            region, code = (spread % np.uint64(regions)).astype(np.int64), (spread >> np.uint64(32)).astype(np.uint32)
-            token = region << 32 | code
+            token = (spread % np.uint64(regions)).astype(np.int64) << 32 | (spread >> np.uint64(32)).astype(np.int64)
             order = np.argsort(token, kind="stable")
             token, owner = token[order], owner[order]
             new = np.concatenate(([True], token[1:] != token[:-1]))
             alone = new & np.concatenate((new[1:], [True]))
-            # One row stands for all of this batch's holders of a shared shingle: the others meet it by token.
             to = np.searchsorted(token, np.arange(regions + 1) << 32)
-            for r in range(regions):
-                part = slice(to[r], to[r + 1])
-                if (go := new[part]).any():
-                    yield _blob(r, token[part][go], owner[part][go], alone[part][go])
-            stays = ~alone
-            if stays.any():  # they need no meeting, so any place will do
-                yield _blob(abs(owners[0]) % regions, token[stays], owner[stays], None)
+            for home in range(regions):
+                part = slice(to[home], to[home + 1])
+                # One row stands for all of this batch's holders of a shared shingle; they need no meeting, so any place will do.
+                for state, place, some in ((1, home, alone), (0, home, new & ~alone), (2, (home + owners[0]) % regions, ~alone)):
+                    if some[part].any():
+                        yield _blob(place, home, state, token[part][some[part]], owner[part][some[part]], np.array(owners))
 
     def meet(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        token, owner, state = read("tokens", np.int64), read("owners", np.int64), read("states", np.int8)
+        tokens, holders, states = [], [], []
+        for home, state, codes, owners, counts in zip(*(table[c].to_pylist() for c in ("home", "state", "codes", "owners", "counts"))):
+            tokens.append(np.frombuffer(codes, np.uint32).astype(np.int64) | home << 32)
+            holders.append(np.repeat(np.frombuffer(owners, np.int64), np.frombuffer(counts, np.uint32)))
+            states.append(np.full(len(tokens[-1]), state, np.int8))
+        token, owner, state = map(np.concatenate, (tokens, holders, states))
         settled = state == 2
         out_token, out_owner = [token[settled]], [owner[settled]]
         token, owner, alone = token[~settled], owner[~settled], state[~settled] == 1
@@ -164,45 +165,46 @@ def _shared_shingles(texts: DataFrame, words: int, percent: int, regions: int) -
             size = np.diff(np.append(start, len(token)))
             first = np.repeat(owner[start], size)
             # Holders from several batches, and not one set that several batches hold.
-            mixed = np.repeat(np.logical_or.reduceat(owner != first, start) | np.logical_or.reduceat(~alone, start), size)
+            mixed = np.repeat(np.logical_or.reduceat((owner != first) | ~alone, start), size)
             out_token.append(token[mixed & alone])
             out_owner.append(owner[mixed & alone])
         return pa.table({"token": np.concatenate(out_token), "set_id": np.concatenate(out_owner)})
 
-    dealt = texts.select("text").mapInArrow(deal, "region long, tokens binary, owners binary, states binary")
-    return dealt.groupBy("region").applyInArrow(meet, "token long, set_id long").checkpoint()
+    dealt = texts.select("text").mapInArrow(deal, "region long, home long, state int, codes binary, owners binary, counts binary")
+    return dealt.groupBy("region").applyInArrow(meet, "token long, set_id long")
 
 
-def _blob(region: int, tokens: np.ndarray, owners: np.ndarray, alone: np.ndarray | None) -> pa.RecordBatch:
-    """states: 1 one set of the batch holds the token, 0 the row stands for several, 2 settled already."""
-    states = np.full(len(tokens), 2, np.int8) if alone is None else alone.astype(np.int8)
+def _blob(region: int, home: int, state: int, tokens: np.ndarray, owner: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+    """Shingles of one region by owner. state: 1 one set of the batch holds each, 0 a row stands for several, 2 settled already."""
+    order = np.argsort(owner, kind="stable")
+    own, counts = np.unique(owner, return_counts=True)
     return pa.RecordBatch.from_pydict({
-        "region": pa.array([region], pa.int64()), "tokens": [tokens.tobytes()], "owners": [owners.tobytes()], "states": [states.tobytes()],
+        "region": pa.array([region], pa.int64()), "home": pa.array([home], pa.int64()), "state": pa.array([state], pa.int32()),
+        "codes": [tokens[order].astype(np.uint32).tobytes()], "owners": [owners[own].tobytes()], "counts": [counts.astype(np.uint32).tobytes()],
     })
 
 
 def _candidate_groups(held: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(set_id, candidates): linked sets are in one group, and sets without possible links in none.
 
-    Every shingle goes to its smallest holder. Of a set's holders, those that most
-    sets share are dropped while the dropped shingles are fewer than two linked
-    sets must have in common; the rarest common one then stays with both.
+    Of a set's shared shingles, those that most sets hold are dropped as long as they
+    are fewer than what two linked sets must have in common; the rarest common one
+    then stays with both, and sets that keep a shingle in common are in one group.
     """
-    holders = held.groupBy("token").agg(F.min("set_id").alias("holder"), F.max("set_id").alias("other")).where("holder < other")
-    shared = held.join(holders.drop("other"), "token").groupBy("set_id", "holder").agg(F.count(F.lit(1)).alias("common")).checkpoint()
-    fame = shared.groupBy("holder").agg(F.count(F.lit(1)).alias("fame"))
+    held = written(held)
     smallest = F.ceil(F.col("n") * percent / 100)
-    least = 1 + F.floor(smallest * (100 - percent) / 300)
-    widest = Window.partitionBy("set_id").orderBy(F.desc("fame"), "holder")
-    total = shared.groupBy("set_id").agg(F.sum("common").alias("total"))
-    able = total.join(sets.select("set_id", least.alias("least")), "set_id").where("total >= least").select("set_id", "least")
-    edges = (
-        shared.join(able, "set_id").join(fame, "holder")
-        .withColumn("run", F.sum("common").over(widest))
-        .where("run >= least").select(F.col("set_id").alias("a"), F.col("holder").alias("b"))
-    ).checkpoint()
-    groups = connected_components(edges).select(F.col("node").alias("set_id"), F.col("component").alias("candidates"))
-    return groups.join(edges.select(F.col("a").alias("set_id")).distinct(), "set_id", "left_semi")
+    least = sets.select("set_id", (1 + F.floor(smallest * (100 - percent) / 100)).alias("least"))
+    able = held.groupBy("set_id").agg(F.count(F.lit(1)).alias("total")).join(least, "set_id").where("total >= least").select("set_id", "least").checkpoint()
+    able_held = held.join(broadcast_if_small(able), "set_id")
+    fame = able_held.groupBy("token").agg(F.count(F.lit(1)).alias("fame"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    widest = Window.partitionBy("set_id").orderBy(F.desc("fame"), "token")
+    kept = written(
+        able_held.join(fame.where("low < high").select("token", "fame"), "token")
+        .withColumn("place", F.row_number().over(widest)).where("place >= least").select("token", "set_id")
+    )
+    holders = kept.groupBy("token").agg(F.min("set_id").alias("b"))
+    edges = kept.join(holders, "token").select(F.col("set_id").alias("a"), "b").distinct()
+    return connected_components(edges).select(F.col("node").alias("set_id"), F.col("component").alias("candidates"))
 
 
 def _links(texts: DataFrame, members: DataFrame, words: int, percent: int, block: int) -> DataFrame:
@@ -215,52 +217,48 @@ def _links(texts: DataFrame, members: DataFrame, words: int, percent: int, block
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            _, first = np.unique(batch["text_id"].to_numpy(), return_index=True)
+            batch = batch.take(pa.array(first))
             sets = shingle_sets(batch["text"], words)
             yield pa.RecordBatch.from_arrays([batch["text_id"], pa.array([s.tobytes() for s in sets], pa.binary())], ["text_id", "tokens"])
 
-    wanted = broadcast_if_small(members.select("text_id").distinct())
-    sets = (
-        texts.select("text", F.xxhash64("text").alias("text_id")).join(wanted, "text_id", "left_semi")
-        .mapInArrow(tokens, "text_id long, tokens binary").dropDuplicates(["text_id"])
-        .join(members, "text_id").drop("text_id")
-    ).checkpoint()
-
     def trees(table: pa.Table) -> pa.Table:
-        """Links inside each (candidates, block), to the block's smallest linked position."""
+        """Links inside each (candidates, block), to the first set of the block that they reach."""
         rows = table.select(["candidates", "block", "set_id", "place", "tokens"]).to_pydict()
-        groups: dict[tuple, list[int]] = {}
+        groups: dict[tuple, dict] = {}
         for i, key in enumerate(zip(rows["candidates"], rows["block"])):
-            groups.setdefault(key, []).append(i)
-        a, b, place, first = [], [], [], []
+            groups.setdefault(key, {})[rows["set_id"][i]] = i  # copies in other partitions repeat a set
+        a, b, first = [], [], []
         for own in groups.values():
-            own.sort(key=lambda i: rows["place"][i])
-            label = linked_groups([np.frombuffer(rows["tokens"][i], np.uint64) for i in own], percent)
-            for i, at in zip(own, label):
+            own = sorted(own.values(), key=lambda i: rows["place"][i])
+            for i, at in zip(own, linked_groups([np.frombuffer(rows["tokens"][i], np.uint64) for i in own], percent)):
                 a.append(rows["set_id"][i])
                 b.append(rows["set_id"][own[at]])
-                place.append(rows["place"][i])
                 first.append(rows["place"][own[at]])
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "place": pa.array(place, pa.int64()), "first": pa.array(first, pa.int64())})
+        return pa.table([pa.array(x, pa.int64()) for x in (a, b, first)], ["a", "b", "first"])
 
-    def grow(rows: DataFrame) -> DataFrame:
+    def grow(places: DataFrame) -> DataFrame:
+        """Trees over sets placed by rows (text_id, set_id, candidates, block, place)."""
+        wanted = broadcast_if_small(places.select("text_id").distinct())
+        sets = texts.select("text", F.xxhash64("text").alias("text_id")).join(wanted, "text_id", "left_semi").mapInArrow(tokens, "text_id long, tokens binary")
         by = F.pmod(F.xxhash64("candidates", "block"), F.lit(spread))
-        return rows.withColumn("bucket", by).groupBy("bucket").applyInArrow(trees, "a long, b long, place long, first long")
+        placed = sets.join(broadcast_if_small(places), "text_id").withColumn("bucket", by)
+        return placed.groupBy("bucket").applyInArrow(trees, "a long, b long, first long")
 
-    pivots = sets.where("place = 0 and blocks > 1").withColumn("block", F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)))
-    inside = grow(sets.unionByName(pivots.withColumn("block", F.col("block").cast("long")))).checkpoint()
+    columns = ["text_id", "set_id", "candidates", "block", "place"]
+    pivots = members.where("place = 0 and blocks > 1").withColumn("block", F.explode(F.sequence(F.lit(1).cast("long"), F.col("blocks") - 1)))
+    inside = grow(members.select(columns).unionByName(pivots.select(columns))).checkpoint()
     links = inside.select("a", "b")
 
     # Sets of large groups that don't reach the group's first set may link with sets of any block.
-    apart = sets.where("blocks > 1").join(
-        inside.where("first > 0").select(F.col("a").alias("set_id")).distinct(), "set_id", "left_semi"
-    ).select("candidates", "set_id", "tokens", "place", "blocks")
+    large = members.where("blocks > 1")
+    apart = large.join(inside.where("first > 0").select(F.col("a").alias("set_id")).distinct(), "set_id", "left_semi")
+    apart = number_in_group(apart, "candidates", F.col("set_id"), "turn").withColumn("turn", F.floor(F.col("turn") / block)).checkpoint()
     if apart.isEmpty():
         return links
-    apart = number_in_group(apart, "candidates", F.col("set_id"), "turn").withColumn("turn", F.floor(F.col("turn") / block)).checkpoint()
     turns = apart.groupBy("candidates").agg(F.max("turn").alias("turns"))
-    everyone = sets.where("blocks > 1").join(turns, "candidates").withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), "turns")))
+    everyone = large.join(turns, "candidates").withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), "turns")))
     guests = apart.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    columns = ["candidates", "block", "turn", "set_id", "place", "tokens"]
-    across = everyone.select(columns).unionByName(guests.select(columns)).dropDuplicates(["block", "turn", "set_id"])
+    across = everyone.select(*columns, "turn").unionByName(guests.select(*columns, "turn")).distinct()
     across = across.withColumn("block", F.col("block") * F.lit(2**31) + F.col("turn"))
-    return links.unionByName(grow(across).select("a", "b"))
+    return links.unionByName(grow(across.select(columns)).select("a", "b"))
