@@ -230,7 +230,7 @@ def identify_languages(docs: DataFrame, model: LanguageModels, text_col: str = "
     rows = docs.select(F.struct(*keep).alias("row"), F.col(text_col).alias("text"))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 5000):
+        for batch in slices(batches, 1500):
             names, score, accepted, bits = shared.value.predict(batch["text"])
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(names, pa.string()), pa.array(score), pa.array(accepted), pa.array(bits)], ["row", *new])
 
@@ -243,7 +243,7 @@ def keep_identified(docs: DataFrame, model: LanguageModels, text_col: str = "tex
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 5000):
+        for batch in slices(batches, 1500):
             yield batch.filter(pa.array(shared.value.predict(batch[text_col])[2]))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -154,7 +154,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3,
     keep = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("score", "predicted") and c != text_col]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 5000):
+        for batch in slices(batches, 1500):
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(shared.value.scores(batch["text"]), pa.float64())], ["row", "score"])
 
     rows = docs.select(F.struct(*keep).alias("row"), F.col(text_col).alias("text"))
@@ -167,7 +167,7 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 5000):
+        for batch in slices(batches, 1500):
             yield batch.filter(pa.array(shared.value.scores(batch[text_col]) >= threshold))
 
     return docs.mapInArrow(keep, docs.schema)
