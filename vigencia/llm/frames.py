@@ -25,11 +25,15 @@ def broadcast_if_small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= most else df
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
-    """The batches in pieces of so many rows, which bounds what a task holds at once."""
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 800) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of so many rows, which bounds what a task holds at once.
+
+    Python workers outlive their tasks, so memory that Arrow keeps for later is given back at the end.
+    """
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def parts(spark: SparkSession) -> int:
