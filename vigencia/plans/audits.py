@@ -105,12 +105,9 @@ def sibling_contract_multiplicity(t: Tables, period: Period = JULY_2017) -> Data
     keys = x.where(F.col("ugact_id").isNotNull() & F.col("unfac_id").isNotNull()).select(
         "ugact_id", "unfac_id", "desde_dt", "hasta_dt"
     ).distinct()
-    sib = t["contracts"].select(
-        "ugact_id", "unfac_id", F.col("desde_dt").alias("uf_from"), F.col("hasta_dt").alias("uf_to")
-    )
     counts = report._join(
-        keys, sib, ["ugact_id", "unfac_id"], residual=overlaps("uf_from", "uf_to", "desde_dt", "hasta_dt")
-    ).groupBy("ugact_id", "unfac_id", "desde_dt", "hasta_dt").agg(F.count(F.lit(1)).alias("siblings"))
+        keys, report.contract_intervals(t["contracts"]), ["ugact_id", "unfac_id"], residual=overlaps("uf_from", "uf_to", "desde_dt", "hasta_dt")
+    ).groupBy("ugact_id", "unfac_id", "desde_dt", "hasta_dt").agg(F.sum("uf_rows").alias("siblings"))
     out = x.join(counts, on=["ugact_id", "unfac_id", "desde_dt", "hasta_dt"], how="left")
     return out.select(
         "uftrg_id", "desde_dt", "versi_id", "ufuga_id",

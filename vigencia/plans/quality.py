@@ -111,9 +111,8 @@ REFERENCES = (
 )
 
 
-def reference_name(child: str, col: str, parent: str, pcol: str) -> str:
-    tail = "" if pcol == col else f" ({pcol})"
-    return f"{child}.{col}>{parent}{tail}"
+def reference_name(child: str, col: str, parent: str) -> str:
+    return f"{child}.{col}>{parent}"
 
 
 def referential_integrity(t: Tables) -> DataFrame:
@@ -134,7 +133,7 @@ def referential_integrity(t: Tables) -> DataFrame:
             F.count_if(F.col("_k").isNotNull() & F.col("_found").isNull()).alias("orphans"),
         )
         frames.append(agg.select(
-            F.lit(reference_name(child, col, parent, pcol)).alias("reference"),
+            F.lit(reference_name(child, col, parent)).alias("reference"),
             F.col("child_rows").cast("bigint"), F.col("null_keys").cast("bigint"),
             F.col("orphans").cast("bigint"),
         ))

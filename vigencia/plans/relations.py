@@ -75,7 +75,7 @@ def municipality_spell_overlaps(municipalities: DataFrame) -> DataFrame:
         "elmun_id",
         F.col("desde_dt").alias("desde_dt_1"), F.col("hasta_dt").alias("hasta_dt_1"), F.col("tpent_id").alias("tpent_id_1"),
         F.col("desde_dt").alias("desde_dt_2"), F.col("hasta_dt").alias("hasta_dt_2"), F.col("tpent_id").alias("tpent_id_2"),
-        (F.col("c") * (F.col("c") - 1) / 2).cast("int").alias("_times"),
+        F.floor(F.col("c") * (F.col("c") - 1) / 2).alias("_times"),
     )
     left = d.select("elmun_id", *[F.col(c).alias(f"a_{c}") for c in cols[1:]], F.col("c").alias("a_c"))
     right = d.select("elmun_id", *[F.col(c).alias(f"b_{c}") for c in cols[1:]], F.col("c").alias("b_c"))
@@ -88,10 +88,10 @@ def municipality_spell_overlaps(municipalities: DataFrame) -> DataFrame:
         "elmun_id",
         F.col("a_desde_dt").alias("desde_dt_1"), F.col("a_hasta_dt").alias("hasta_dt_1"), F.col("a_tpent_id").alias("tpent_id_1"),
         F.col("b_desde_dt").alias("desde_dt_2"), F.col("b_hasta_dt").alias("hasta_dt_2"), F.col("b_tpent_id").alias("tpent_id_2"),
-        (F.col("a_c") * F.col("b_c")).cast("int").alias("_times"),
+        (F.col("a_c") * F.col("b_c")).alias("_times"),
     )
     both = same.unionByName(pairs)
-    return both.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*out_cols)
+    return both.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_times")))).select(*out_cols)
 
 
 def uncovered_services(t: Tables, period: Period = JULY_2017) -> DataFrame:
@@ -158,10 +158,8 @@ def unconnected_facts(t: Tables, period: Period = JULY_2017) -> DataFrame:
     x = passed(x.join(cov, ["ugact_id", "elmun_id"]), 7)
     prov = t["providers"].where(F.col("prove_id").isNotNull()).select(F.col("prove_id").alias("unfac_id")).distinct()
     x = passed(x.join(prov, "unfac_id"), 8)
-    sib = t["contracts"].select(
-        "ugact_id", "unfac_id", F.col("desde_dt").alias("uf_from"), F.col("hasta_dt").alias("uf_to")
-    )
-    passed(report._join(x, sib, ["ugact_id", "unfac_id"], residual=overlaps("uf_from", "uf_to", "desde_dt", "hasta_dt")), 9)
+    sib = report.contract_intervals(t["contracts"])
+    passed(report._join(x, sib, ["ugact_id", "unfac_id"], "left_semi", overlaps("uf_from", "uf_to", "desde_dt", "hasta_dt")), 9)
 
     reached = reduce(lambda a, b: a.unionByName(b), stages).groupBy(*key).agg(F.max("_stage").alias("_reached"))
     reached = reached.select(*[F.col(c).alias(f"_k_{c}") for c in key], "_reached")

@@ -187,6 +187,17 @@ def current_fact_keys(population: DataFrame, scope: Scope, latest: bool = True)
 # Stage 2: links from fact keys to dimension rows
 # ---------------------------------------------------------------------------
 
+def contract_intervals(contracts: DataFrame) -> DataFrame:
+    """Distinct validity intervals of each (activity, provider) pair, with their number of contract rows.
+
+    A pair may hold a large share of all contracts; its distinct intervals are
+    bounded by the calendar, so joins to them don't grow with its rows.
+    """
+    return contracts.where(F.col("desde_dt").isNotNull()).groupBy(
+        "ugact_id", "unfac_id", F.col("desde_dt").alias("uf_from"), F.col("hasta_dt").alias("uf_to")
+    ).agg(F.count(F.lit(1)).alias("uf_rows"))
+
+
 def _sibling_counts(x: DataFrame, contracts: DataFrame) -> DataFrame:
     """Contract rows with the same activity and provider overlapping each fact interval.
 
@@ -195,13 +206,10 @@ def _sibling_counts(x: DataFrame, contracts: DataFrame) -> DataFrame:
     once.
     """
     sib_keys = x.select("ugact_id", "unfac_id", "desde_dt", "hasta_dt").distinct()
-    siblings = contracts.select(
-        "ugact_id", "unfac_id", F.col("desde_dt").alias("uf_from"), F.col("hasta_dt").alias("uf_to")
-    ).where(F.col("uf_from").isNotNull())
     return _join(
-        sib_keys, siblings, ["ugact_id", "unfac_id"],
+        sib_keys, contract_intervals(contracts), ["ugact_id", "unfac_id"],
         residual=overlaps("uf_from", "uf_to", "desde_dt", "hasta_dt"),
-    ).groupBy("ugact_id", "unfac_id", "desde_dt", "hasta_dt").agg(F.count(F.lit(1)).alias("n_uf"))
+    ).groupBy("ugact_id", "unfac_id", "desde_dt", "hasta_dt").agg(F.sum("uf_rows").alias("n_uf"))
 
 
 def _fact_links(keys: DataFrame, t: Tables, scope: Scope) -> DataFrame:
@@ -302,12 +310,12 @@ def connected_facts(t: Tables, period: Period = JULY_2017, scope: Scope | None =
     keys = current_fact_keys(t["population"], scope)
     links = _fact_links(keys, t, scope)
     rows = _join_facts(t["population"], links, scope, latest=True)
-    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))))
     return rows.select(*CONNECTED_COLUMNS)
 
 
 def _sum_times(measure: str) -> Column:
-    return F.sum(F.col(measure) * F.col("_n").cast("decimal(10,0)"))
+    return F.sum(F.col(measure) * F.col("_n").cast("decimal(19,0)"))
 
 
 def _weighted(total: Column) -> Column:
@@ -347,13 +355,16 @@ def allocate_detail(rows: DataFrame, extra_keys: Sequence[str] = ()) -> DataFram
 def allocate_merged(rows: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Group by the sixteen dimension columns after defaults; sum measure x weight."""
     keys = [*extra_keys, *DIMENSION_COLUMNS]
-    d = _with_defaults(rows)
-    per_w = d.groupBy(*keys, "w").agg(_sum_times("pobin_qt").alias("_in"), _sum_times("pobla_qt").alias("_la"))
+    return sum_weighted(_with_defaults(rows), keys).select(*extra_keys, *REPORT_COLUMNS)
+
+
+def sum_weighted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Both measures times weight, summed by ``keys`` and exact at 16 places."""
+    per_w = rows.groupBy(*keys, "w").agg(_sum_times("pobin_qt").alias("_in"), _sum_times("pobla_qt").alias("_la"))
     per_w = per_w.withColumn("_in", _weighted(F.col("_in"))).withColumn("_la", _weighted(F.col("_la")))
-    g = per_w.groupBy(*keys).agg(
+    return per_w.groupBy(*keys).agg(
         F.sum("_in").cast(AMOUNT).alias("pobdc_qt"), F.sum("_la").cast(AMOUNT).alias("pobgc_qt")
     )
-    return g.select(*extra_keys, *REPORT_COLUMNS)
 
 
 def allocation_report(t: Tables, period: Period = JULY_2017) -> DataFrame:
@@ -427,28 +438,27 @@ def report_restatement_diff(
     """Groups of the period report whose total changed after ``load_time``.
 
     Both reports are summed per sixteen dimension columns (NULLs grouping
-    together) and full-outer-joined null-safely; a group missing on one side
-    counts as zero in ``delta``.
+    together) and full-outer-joined null-safely; a group missing on one side, or
+    whose sum is NULL, counts as zero in ``delta``.
     """
     def totals(rep: DataFrame, name: str) -> DataFrame:
-        return rep.groupBy(*_DIFF_KEYS).agg(F.sum("pobdc_qt").cast(AMOUNT).alias(name))
+        return rep.groupBy(*_DIFF_KEYS).agg(F.sum("pobdc_qt").cast(AMOUNT).alias(name), F.lit(True).alias(f"has_{name}"))
 
     before = totals(report_as_of_load(t, period, load_time), "before_qt")
     after = totals(allocation_report(t, period), "after_qt")
-    b = before.select([F.col(k).alias(f"_b_{k}") for k in _DIFF_KEYS] + ["before_qt"])
+    b = before.select([F.col(k).alias(f"_b_{k}") for k in _DIFF_KEYS] + ["before_qt", "has_before_qt"])
     cond = reduce(lambda a, c: a & c, [F.col(f"_b_{k}").eqNullSafe(F.col(k)) for k in _DIFF_KEYS])
     j = b.join(after, cond, "full_outer")
     zero = F.lit(Decimal(0)).cast(AMOUNT)
-    out = j.select(
+    changed = (
+        F.col("has_before_qt").isNull() | F.col("has_after_qt").isNull()
+        | ~F.col("before_qt").eqNullSafe(F.col("after_qt"))
+    )
+    return j.where(changed).select(
         *[F.coalesce(F.col(k), F.col(f"_b_{k}")).alias(k) for k in _DIFF_KEYS],
         "before_qt", "after_qt",
         (F.coalesce("after_qt", zero) - F.coalesce("before_qt", zero)).cast(AMOUNT).alias("delta"),
     )
-    changed = (
-        F.col("before_qt").isNull() | F.col("after_qt").isNull()
-        | (F.col("before_qt") != F.col("after_qt"))
-    )
-    return out.where(changed)
 
 
 DEFAULT_DRILL_FILTERS: tuple[dict[str, str], ...] = (

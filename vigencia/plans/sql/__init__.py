@@ -1,83 +1,39 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-Each file is named for the job it states and reads the twelve tables as views
-of the same names. The SQL joins rows one by one, exactly as the definitions
-read, so it is an independent check of the Spark plans, not a copy of them.
-
-The report variants share one template, ``report_template.sql``; the files in
-``monthly/`` read the monthly report as a relation named ``monthly_report``,
-which is supplied as a common table expression.
+Each file is named for the job it states and reads the twelve tables as views of
+the same names; those in ``monthly/`` read the monthly report as a relation named
+``monthly_report``. The period report itself has no SQL here: hand-derived cases
+test it.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_PERIOD = ("DATE '2017-07-01'", "DATE '2017-07-31'")
-_JULY = "e.desde_dt BETWEEN DATE '2017-07-01' AND DATE '2017-07-31'"
-_SPAN = "e.desde_dt BETWEEN DATE '2015-01-01' AND DATE '2022-06-30'"
-_AS_OF = "(SELECT * FROM population WHERE carga_ts <= TIMESTAMP '2017-09-01 00:00:00')"
-_DRILL = "(unadm_id = 'UA1' AND tprec_id = '0113') OR unges_id = 'UG723'"
-
-
-def _read(name: str, package: str = __name__) -> str:
-    return resources.files(package).joinpath(name).read_text()
-
 
-def report_sql(population: str = "population", fact_filter: str = _JULY, monthly: bool = False) -> str:
-    """The report template for one period (July 2017) or for every month of the span."""
-    if monthly:
-        ps, pe, col = "CAST(date_trunc('month', e.desde_dt) AS DATE)", "last_day(e.desde_dt)", "c.ps AS period_start,"
-    else:
-        (ps, pe), col = _PERIOD, ""
-    return _read("report_template.sql").format(
-        population=population, fact_filter=fact_filter, ps=ps, pe=pe, period_col=col
-    )
+def _files(package: str) -> dict[str, str]:
+    return {p.name[:-4]: p.read_text() for p in resources.files(package).iterdir() if p.name.endswith(".sql")}
 
 
-def over_monthly(body: str) -> str:
-    """A statement over the monthly report, supplied as a common table expression."""
-    lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
-    body = "\n".join(lines).strip()
-    head = f"WITH monthly_report AS (\n{report_sql(fact_filter=_SPAN, monthly=True)}\n)"
-    if body.upper().startswith("WITH "):
-        return f"{head},\n{body[5:]}"
-    return f"{head}\n{body}"
-
-
-def all_sql() -> dict[str, str]:
-    out = {
-        p.name[:-4]: p.read_text()
-        for p in resources.files(__name__).iterdir()
-        if p.name.endswith(".sql") and p.name != "report_template.sql"
-    }
-    for p in resources.files(f"{__name__}.monthly").iterdir():
-        if p.name.endswith(".sql"):
-            out[p.name[:-4]] = over_monthly(p.read_text())
-    monthly = report_sql(fact_filter=_SPAN, monthly=True)
-    current = out["current_population"]
-    out.update({
-        "allocation_report": report_sql(),
-        "report_as_of_load": report_sql(population=_AS_OF),
-        "drill_down_report": f"SELECT * FROM (\n{report_sql()}\n) r WHERE {_DRILL}",
-        "monthly_report": monthly,
-        "monthly_report_backfill": monthly,
-        "incremental_report_refresh": monthly,
-        "streaming_report_refresh": monthly,
-        "merge_population_increments": f"SELECT DISTINCT * FROM (\n{current}\n) c",
-        "streaming_current_population": f"SELECT DISTINCT * FROM (\n{current}\n) c",
+def table_sql() -> dict[str, str]:
+    """Statements over the twelve tables."""
+    out = _files(__name__)
+    current = f"SELECT DISTINCT * FROM (\n{out['current_population']}\n) c"
+    return out | {
+        "merge_population_increments": current,
+        "streaming_current_population": current,
         "streaming_quarantine": out["population_quarantine"],
         "streaming_monthly_totals": (
-            "WITH cur AS (SELECT DISTINCT * FROM (\n" + current + "\n) c)\n"
+            f"WITH cur AS ({current})\n"
             "SELECT CAST(date_trunc('month', desde_dt) AS DATE) AS month_start,\n"
             "       count(DISTINCT (uftrg_id, desde_dt)) AS n_facts,\n"
             "       CAST(sum(pobin_qt) AS DECIMAL(38,4)) AS total_pobin,\n"
             "       CAST(sum(pobla_qt) AS DECIMAL(38,4)) AS total_pobla\n"
             "FROM cur GROUP BY 1"
         ),
-    })
-    return out
+    }
 
 
-def sql(name: str) -> str:
-    return all_sql()[name]
+def monthly_sql() -> dict[str, str]:
+    """Statements over the monthly report."""
+    return _files(f"{__name__}.monthly")

@@ -19,7 +19,7 @@ SELECT 'contracts.ugact_id>managed_activities' AS reference, count(*) AS child_r
        count(*) FILTER (WHERE x.ugact_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM managed_activities y WHERE y.ugact_id = x.ugact_id)) AS orphans
 FROM contracts x
 UNION ALL
-SELECT 'contracts.unfac_id>providers (prove_id)' AS reference, count(*) AS child_rows, count(*) FILTER (WHERE x.unfac_id IS NULL) AS null_keys,
+SELECT 'contracts.unfac_id>providers' AS reference, count(*) AS child_rows, count(*) FILTER (WHERE x.unfac_id IS NULL) AS null_keys,
        count(*) FILTER (WHERE x.unfac_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM providers y WHERE y.prove_id = x.unfac_id)) AS orphans
 FROM contracts x
 UNION ALL

@@ -8,6 +8,7 @@ columns. Parameters default to the report's usual period, July 2017.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from vigencia.operators import allocation
 from vigencia.operators.intervals import coalesce_spans
 from vigencia.period import DATA_SPAN, JULY_2017, Period
 from vigencia.plans import audits, facts, monthly, quality, relations, report
+from vigencia.session import shared_dir
 from vigencia.tables import read_table, read_tables
 
 
@@ -28,6 +30,15 @@ def allocation_report(spark: SparkSession, root: str, period: Period = JULY_2017
     return report.allocation_report(_t(spark, root), period)
 
 
+def report_period_range(spark: SparkSession, root: str, period: Period = Period(dt.date(2017, 1, 1), dt.date(2017, 12, 31))) -> DataFrame:
+    """The period report over several months taken as one period."""
+    return report.allocation_report(_t(spark, root), period)
+
+
+def operator_period_statement(spark: SparkSession, root: str) -> DataFrame:
+    return monthly.operator_period_statement(_t(spark, root))
+
+
 def allocation_report_merged(spark: SparkSession, root: str, d: dt.date = JULY_2017.start) -> DataFrame:
     return report.allocation_report_merged(_t(spark, root), d)
 
@@ -129,7 +140,10 @@ def population_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def population_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return facts.classify_facts(_pop(spark, root), read_table(spark, root, "contract_services"))
+    """Every fact row with its reason, as read back from the validated and quarantine tables."""
+    out = f"{shared_dir(spark)}/quarantine-{uuid.uuid4().hex}"
+    facts.write_quarantine(facts.classify_facts(_pop(spark, root), read_table(spark, root, "contract_services")), out)
+    return facts.read_quarantine(spark, out)
 
 
 def restatement_audit(spark: SparkSession, root: str) -> DataFrame:
