@@ -147,7 +147,8 @@ class LanguageModels:
         that, the limit lies ``slack`` times as far off as the text in a thousand
         that is furthest off, and 1.5 bits at least.
         """
-        entropy, n = self.entropies(texts)
+        some = [self.entropies(texts.slice(at, 100)) for at in range(0, max(len(texts), 1), 100)]
+        entropy, n = (np.concatenate(x) for x in zip(*some))
         own = np.array([self.languages.index(x) for x in languages], np.int64)
         self.usual, self.spread = np.zeros(len(self.languages)), np.full(len(self.languages), 1.5)
         for j in range(len(self.languages)):
@@ -215,6 +216,8 @@ def fit_language_models(
     model = LanguageModels.fit(counts, order)
     held = sample.where("(few or at >= 0.8) and at < 1").where(F.col("lang").isin(list(counts))).select("lang", "text").toArrow()
     model.calibrate(held["text"].combine_chunks(), held["lang"].to_pylist())
+    del words, counts, held
+    pa.default_memory_pool().release_unused()
     return model
 
 

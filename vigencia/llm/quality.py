@@ -136,11 +136,26 @@ def fit_quality_model(
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sample, "id")
     schema = f"id {texts.schema['id'].dataType.simpleString()}, label int, ids binary, counts binary"
-    got = texts.select("id", "label", "text").mapInArrow(count, schema).toArrow().sort_by("id")
+    got = texts.select("id", "label", "text").mapInArrow(count, schema).toArrow()
     if not len(got):
         return QualityModel(np.zeros(buckets + 1), 0.0)
-    features = [(np.frombuffer(a, np.int32), np.frombuffer(b, np.float32)) for a, b in zip(got["ids"].to_pylist(), got["counts"].to_pylist())]
-    return QualityModel.fit(features, got["label"].to_numpy(), buckets)
+    labelled = []
+    for batch in got.to_batches():  # the counts are used where they stand, not copied
+        features = zip(_views(batch["ids"], np.int32), _views(batch["counts"], np.float32))
+        labelled += zip(batch["id"].to_pylist(), batch["label"].to_pylist(), features)
+    labelled.sort(key=lambda row: row[0])
+    model = QualityModel.fit([x for _, _, x in labelled], np.array([y for _, y, _ in labelled]), buckets)
+    del got, batch, labelled, features
+    pa.default_memory_pool().release_unused()
+    return model
+
+
+def _views(column: pa.Array, kind: type) -> Iterator[np.ndarray]:
+    """Each binary value as an array of numbers over the column's own memory."""
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+    for a, b in zip(at[:-1], at[1:]):
+        yield np.frombuffer(data, kind, (b - a) // np.dtype(kind).itemsize, a) if b > a else np.zeros(0, kind)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
