@@ -118,8 +118,8 @@ def fit_quality_model(
 
     Which ones follows from a hash of the id; with fewer labels, all are taken,
     and without any every text scores 0.5.
-    The texts stay on the executors: only hashed feature counts, at most ``buckets``
-    a document, come together for the training.
+    Their hashed feature counts, at most ``buckets`` a document, come together in
+    one task, which trains the model; the driver gets only one number a bucket.
     """
     known = labels.where(learn & F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     n = known.count()
@@ -136,18 +136,21 @@ def fit_quality_model(
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sample, "id")
     schema = f"id {texts.schema['id'].dataType.simpleString()}, label int, ids binary, counts binary"
-    got = texts.select("id", "label", "text").mapInArrow(count, schema).toArrow()
-    if not len(got):
+    counted = texts.select("id", "label", "text").mapInArrow(count, schema)
+
+    def train(sample: pa.Table) -> pa.Table:
+        labelled = []
+        for batch in sample.to_batches():  # the counts are used where they stand, not copied
+            features = zip(_views(batch["ids"], np.int32), _views(batch["counts"], np.float32))
+            labelled += zip(batch["id"].to_pylist(), batch["label"].to_pylist(), features)
+        labelled.sort(key=lambda row: row[0])
+        model = QualityModel.fit([x for _, _, x in labelled], np.array([y for _, y, _ in labelled]), buckets)
+        return pa.table({"logits": pa.array([model.logits.tobytes()], pa.binary()), "bias": [model.bias]})
+
+    trained = counted.groupBy().applyInArrow(train, "logits binary, bias double").first()
+    if trained is None:
         return QualityModel(np.zeros(buckets + 1), 0.0)
-    labelled = []
-    for batch in got.to_batches():  # the counts are used where they stand, not copied
-        features = zip(_views(batch["ids"], np.int32), _views(batch["counts"], np.float32))
-        labelled += zip(batch["id"].to_pylist(), batch["label"].to_pylist(), features)
-    labelled.sort(key=lambda row: row[0])
-    model = QualityModel.fit([x for _, _, x in labelled], np.array([y for _, y, _ in labelled]), buckets)
-    del got, batch, labelled, features
-    pa.default_memory_pool().release_unused()
-    return model
+    return QualityModel(np.frombuffer(trained["logits"]), trained["bias"])
 
 
 def _views(column: pa.Array, kind: type) -> Iterator[np.ndarray]:
