@@ -37,23 +37,33 @@ TRAIN_BEFORE = dt.date(2020, 1, 1)
 def fact_features(t: Tables) -> DataFrame:
     """One row per fact key (uftrg_id, desde_dt) with its label and features.
 
-    ``restated`` is 1 when the key carries more than one version. Features:
-    days from period end to the first load, month of year, whether the period
-    starts mid-month, the share of the service's earlier keys that were
-    restated (a running rate over earlier periods only, so no label leaks),
-    and the service's collection type and municipality typology.
+    ``restated`` is 1 when the key carries more than one version. Features use only
+    what was known before the day of the fact's first load: days from period end to
+    that load, month of year, whether the period starts mid-month, how many of the
+    service's keys had been loaded and the share of them that had been restated, and
+    the service's collection type and municipality typology.
     """
     pop = t["population"].where(F.col("uftrg_id").isNotNull() & F.col("desde_dt").isNotNull())
-    keys = pop.groupBy("uftrg_id", "desde_dt").agg(
-        F.count_distinct("versi_id").alias("n_versions"),
-        F.min("carga_ts").alias("first_load"),
-        F.max("hasta_dt").alias("hasta_dt"),
+    loaded = F.when(F.col("carga_ts").isNotNull(), F.struct("carga_ts", "hasta_dt"))
+    versions = pop.groupBy("uftrg_id", "desde_dt", "versi_id").agg(F.min(loaded).alias("first"))
+    keys = versions.groupBy("uftrg_id", "desde_dt").agg(
+        F.count("versi_id").alias("n_versions"), F.min("first").alias("first"),
+        F.sort_array(F.collect_list(F.to_date("first.carga_ts"))).alias("loads"),  # one day a version
+    ).select(
+        "uftrg_id", "desde_dt", (F.col("n_versions") > 1).cast("double").alias("restated"), "first.hasta_dt",
+        F.get("loads", F.lit(0)).alias("first_load"), F.get("loads", F.lit(1)).alias("second_load"),
     )
-    keys = keys.withColumn("restated", (F.col("n_versions") > 1).cast("double"))
-    w = Window.partitionBy("uftrg_id").orderBy("desde_dt").rowsBetween(Window.unboundedPreceding, -1)
-    keys = keys.withColumn("prior_rate", F.coalesce(F.avg("restated").over(w), F.lit(0.0)))
-    keys = keys.withColumn("prior_keys", F.coalesce(F.count(F.lit(1)).over(w), F.lit(0)).cast("double"))
-    lag = F.datediff(F.to_date("first_load"), F.col("hasta_dt"))
+    # The window sorts one row per service and day of loading.
+    events = keys.select("uftrg_id", F.col("first_load").alias("day"), F.lit(1).alias("new"), F.lit(0).alias("again")).unionByName(
+        keys.select("uftrg_id", F.col("second_load").alias("day"), F.lit(0).alias("new"), F.lit(1).alias("again"))
+    ).where("day is not null").groupBy("uftrg_id", "day").agg(F.sum("new").alias("new"), F.sum("again").alias("again"))
+    before = Window.partitionBy("uftrg_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    history = events.select(
+        "uftrg_id", F.col("day").alias("first_load"), F.sum("new").over(before).cast("double").alias("prior_keys"),
+        (F.sum("again").over(before) / F.sum("new").over(before)).alias("prior_rate"),
+    )
+    keys = keys.join(history, ["uftrg_id", "first_load"], "left").fillna(0.0, ["prior_keys", "prior_rate"])
+    lag = F.datediff("first_load", "hasta_dt")
     keys = keys.withColumn("load_lag", F.coalesce(lag, F.lit(0)).cast("double"))
     keys = keys.withColumn("month", F.month("desde_dt").cast("double"))
     keys = keys.withColumn("mid_month", (F.dayofmonth("desde_dt") != 1).cast("double"))

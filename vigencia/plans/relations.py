@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigencia.functions.temporal import active_in, covers, overlaps, share_a_day
@@ -214,30 +214,68 @@ def fact_municipality_typology(t: Tables) -> DataFrame:
     )
 
 
+_TOTALS = ("n", "known", "q")
+
+
+def _sums() -> list[Column]:
+    return [F.sum(c).cast("decimal(38,4)" if c == "q" else "bigint").alias(c) for c in _TOTALS]
+
+
+def _since(facts: DataFrame, date: str, days: DataFrame) -> DataFrame:
+    """For each of ``days``: totals of the facts whose ``date`` is that day or later.
+
+    The window sorts one row a day.
+    """
+    asked = days.select("day", *[F.lit(0).cast(facts.schema[c].dataType).alias(c) for c in _TOTALS])
+    daily = facts.select(F.col(date).alias("day"), *_TOTALS).unionByName(asked).groupBy("day").agg(*_sums())
+    later = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("day", *[F.sum(c).over(later).alias(c) for c in _TOTALS])
+
+
+def _facts_in_time(spans: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per interval (c_from, c_to): totals of the facts that overlap it, if there are any.
+
+    Facts that end on its first day or later overlap it, unless they start after
+    its last day; both are read off running totals per day. That holds only where
+    neither interval is inverted, so the few inverted ones are compared one by one.
+    """
+    inverted_span = F.coalesce(F.col("c_to") < F.col("c_from"), F.lit(False))
+    inverted_fact = F.col("p_to") < F.col("p_from")
+    straight, usual = spans.where(~inverted_span), facts.where(~inverted_fact)
+    after = F.date_add("c_to", 1)
+    ended = _since(usual, "p_to", straight.select(F.col("c_from").alias("day")))
+    begun = _since(usual, "p_from", straight.where("c_to is not null").select(after.alias("day")))
+    begun = begun.select(F.col("day").alias("b_day"), *[F.col(c).alias(f"b_{c}") for c in _TOTALS])
+    counted = straight.join(ended, F.col("c_from") == F.col("day")).join(begun, after == F.col("b_day"), "left").select(
+        "c_from", "c_to", *[(F.col(c) - F.coalesce(F.col(f"b_{c}"), F.lit(0).cast(ended.schema[c].dataType))).alias(c) for c in _TOTALS]
+    )
+    pairs = [
+        bucketed_interval_join(left, right, ("c_from", "c_to"), ("p_from", "p_to"), overlaps("c_from", "c_to", "p_from", "p_to"))
+        .select("c_from", "c_to", *_TOTALS)
+        for left, right in ((spans.where(inverted_span), facts), (straight, facts.where(inverted_fact)))
+    ]
+    return reduce(DataFrame.unionByName, [counted, *pairs]).groupBy("c_from", "c_to").agg(*_sums())
+
+
 def provider_contract_overlap(t: Tables) -> DataFrame:
     """Every provider with its contracts and the facts overlapping each contract in time.
 
-    No key links facts to contracts, so facts are first reduced to one row per
-    distinct interval (with count and sum) and contracts to their distinct
-    intervals; both are bounded by the calendar, not by the data. Those are
-    paired through the month-bucketed interval join and the totals joined
-    back to the contract rows.
+    No key links facts to contracts, so facts are first added up per distinct
+    interval. The totals for each distinct contract interval then come from
+    running totals per day and are joined back to the contract rows.
     """
     pop = t["population"].where(F.col("desde_dt").isNotNull() & F.col("hasta_dt").isNotNull())
-    fi = pop.groupBy(F.col("desde_dt").alias("p_from"), F.col("hasta_dt").alias("p_to")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("pobin_qt").alias("q")
+    facts = pop.groupBy(F.col("desde_dt").alias("p_from"), F.col("hasta_dt").alias("p_to")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("pobin_qt").alias("known"),
+        F.coalesce(F.sum("pobin_qt"), F.lit(0)).cast("decimal(38,4)").alias("q"),
     )
     contracts = t["contracts"]
-    ci = contracts.where(F.col("desde_dt").isNotNull()).select(
+    spans = contracts.where(F.col("desde_dt").isNotNull()).select(
         F.col("desde_dt").alias("c_from"), F.col("hasta_dt").alias("c_to")
     ).distinct()
-    pairs = bucketed_interval_join(
-        ci, fi, ("c_from", "c_to"), ("p_from", "p_to"), overlaps("c_from", "c_to", "p_from", "p_to")
-    )
-    per_ci = pairs.groupBy("c_from", "c_to").agg(F.sum("n").alias("n_facts"), F.sum("q").alias("total_pobin"))
     c = contracts.select("ufuga_id", "ugact_id", "unfac_id", "desde_dt", "hasta_dt")
     c = c.join(
-        per_ci, (F.col("desde_dt") == F.col("c_from")) & F.col("hasta_dt").eqNullSafe(F.col("c_to")), "left"
+        _facts_in_time(spans, facts), (F.col("desde_dt") == F.col("c_from")) & F.col("hasta_dt").eqNullSafe(F.col("c_to")), "left"
     ).drop("c_from", "c_to")
     acts = t["managed_activities"].select(F.col("ugact_id").alias("_g"), "unges_id")
     c = c.join(acts, F.col("ugact_id") == F.col("_g"), "left").drop("_g")
@@ -245,6 +283,6 @@ def provider_contract_overlap(t: Tables) -> DataFrame:
     out = prov.join(c, F.col("prove_id") == F.col("unfac_id"), "left")
     return out.select(
         "prove_id", "prove_nm", "ufuga_id", "unges_id",
-        F.coalesce(F.col("n_facts"), F.lit(0)).cast("bigint").alias("n_facts"),
-        F.col("total_pobin").cast("decimal(38,4)").alias("total_pobin"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_facts"),
+        F.when(F.col("known") > 0, F.col("q")).alias("total_pobin"),
     )
