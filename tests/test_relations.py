@@ -111,3 +111,21 @@ def test_names_that_disagree(spark):
     )
     assert bag(quality.provider_name_conflicts(t["providers"])) == Counter({("id", "2", 2): 1, ("name", "acme sa", 2): 1})
     assert bag(quality.municipality_name_conflicts(t["municipalities"])) == Counter({("N", 2, 2): 1})
+
+
+def test_first_link_that_fails(spark):
+    since, names = (D(2017, 1, 1), None), relations.LINKS
+    lacks = lambda link: [i for i in range(len(names) + 1) if names[i:i + 1] != (link,)]  # the last fact lacks none
+    activity = lambda i: {"ugact_id": i, "activ_id": 1, "comau_id": "01", "desde_dt": since[0], "hasta_dt": None}
+    t = tables(
+        spark, population=[(i, 1, None, None, D(2017, 7, 1), None if i == 0 else D(2017, 7, 31), None) for i in range(len(names) + 1)],
+        contract_services=[(i, i, i, *since) for i in lacks("service")],
+        contracts=[(i, i, f"P{i}", D(2018, 1, 1) if names[i:i + 1] == ("sibling",) else since[0], None) for i in lacks("contract")],
+        contract_periods=[(i, D(2017, 7, 1)) for i in lacks("period_registered")],
+        managed_activities=[activity(i) for i in lacks("activity")],
+        municipal_services=[(i, f"M{i}", "0113", None, *since) for i in lacks("municipal_service")],
+        municipalities=[(f"M{i}", "n", "URB", *since) for i in lacks("typology")],
+        coverage=[(i, f"M{i}", *since) for i in lacks("coverage")],
+        providers=[(f"P{i}", "n", None, None) for i in lacks("provider")],
+    )
+    assert {r["uftrg_id"]: r["failed_link"] for r in relations.unconnected_facts(t).collect()} == dict(enumerate(names))

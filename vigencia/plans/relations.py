@@ -115,62 +115,62 @@ LINKS = (
 )
 
 
+_FACT = ("uftrg_id", "desde_dt", "hasta_dt")
+
+
+def _follow(x: DataFrame, link: DataFrame, on: list[str], passed: int, keep: tuple[str, ...] = (), residual: Column | None = None) -> DataFrame:
+    """Joins ``link`` to the rows that have passed ``passed`` links; the others stay as they are.
+
+    Only ``keep`` goes on, and only in rows that met the link, so those that stop
+    early fold into one row a fact.
+    """
+    going = F.col("_passed") == passed
+    x = report._join(x, link.withColumn("_met", F.lit(True)), on, "left", going if residual is None else going & residual)
+    met = F.col("_met").isNotNull()
+    return x.select(
+        *_FACT, F.when(met, F.lit(passed + 1)).otherwise(F.col("_passed")).alias("_passed"), *[F.when(met, F.col(c)).alias(c) for c in keep]
+    ).distinct()
+
+
 def unconnected_facts(t: Tables, period: Period = JULY_2017) -> DataFrame:
     """Current facts of the period missing from the report, with the first failing link.
 
-    Links are applied cumulatively to the distinct fact keys, keeping at each
-    step only the columns later links need; the deepest link each key passes
-    is joined back to the current fact rows.
+    One chain of left joins over the distinct fact keys counts how many links each
+    combination passes; the furthest one of each key decides.
     """
     s, e = period.start, period.end
-    pop = t["population"].where(F.col("desde_dt").between(F.lit(s), F.lit(e)))
-    cur = latest_version(pop)
-    key = ["uftrg_id", "desde_dt", "hasta_dt"]
-    k0 = cur.select(*key).distinct()
-    stages = []
-
-    def passed(df: DataFrame, i: int) -> DataFrame:
-        stages.append(df.select(*key).distinct().withColumn("_stage", F.lit(i)))
-        return df
-
-    x = passed(k0.where(F.col("hasta_dt").isNotNull()), 0)
-    tsv = t["contract_services"].where(active_in("desde_dt", "hasta_dt", s, e)).select(
+    active = active_in("desde_dt", "hasta_dt", s, e)
+    cur = latest_version(t["population"].where(F.col("desde_dt").between(F.lit(s), F.lit(e))))
+    x = cur.select(*_FACT, F.col("hasta_dt").isNotNull().cast("int").alias("_passed")).distinct()
+
+    services = t["contract_services"].where(active).select(
         "uftrg_id", "ufuga_id", "muntr_id", F.col("desde_dt").alias("t_from"), F.col("hasta_dt").alias("t_to")
     )
-    x = passed(report._join(x, tsv, ["uftrg_id"], residual=covers("t_from", "t_to", "desde_dt", "hasta_dt"))
-               .select(*key, "ufuga_id", "muntr_id").distinct(), 1)
-    c = t["contracts"].select("ufuga_id", "ugact_id", "unfac_id")
-    twice = c.select("ufuga_id", "ugact_id").where(F.col("ugact_id").isNotNull()).distinct()
-    x = passed(x.join(c, "ufuga_id").join(twice, ["ufuga_id", "ugact_id"]).distinct(), 2)
-    p = t["contract_periods"].select("ufuga_id", "desde_dt").distinct()
-    x = passed(x.join(p, ["ufuga_id", "desde_dt"]), 3)
-    g = t["managed_activities"].where(
-        active_in("desde_dt", "hasta_dt", s, e) & F.col("activ_id").isin(*report.COLLECTION_ACTIVITIES)
-        & F.col("comau_id").isNotNull()
+    x = _follow(x, services, ["uftrg_id"], 1, ("ufuga_id", "muntr_id"), covers("t_from", "t_to", "desde_dt", "hasta_dt"))
+    contracts = t["contracts"].where("ugact_id is not null").select("ufuga_id", F.col("ufuga_id").alias("contract"), "ugact_id", "unfac_id").distinct()
+    x = _follow(x, contracts, ["ufuga_id"], 2, ("contract", "muntr_id", "ugact_id", "unfac_id"))
+    periods = t["contract_periods"].select(F.col("ufuga_id").alias("contract"), "desde_dt").distinct()
+    x = _follow(x, periods, ["contract", "desde_dt"], 3, ("muntr_id", "ugact_id", "unfac_id"))
+    activities = t["managed_activities"].where(
+        active & F.col("activ_id").isin(*report.COLLECTION_ACTIVITIES) & F.col("comau_id").isNotNull()
     ).select("ugact_id").distinct()
-    x = passed(x.join(g, "ugact_id"), 4)
-    r = t["municipal_services"].where(active_in("desde_dt", "hasta_dt", s, e)).select("muntr_id", "elmun_id").distinct()
-    x = passed(x.join(r, "muntr_id").drop("muntr_id").distinct(), 5)
-    mu = t["municipalities"].select("elmun_id", F.col("desde_dt").alias("s_from"), F.col("hasta_dt").alias("s_to"))
-    x = passed(report._join(x, mu, ["elmun_id"], residual=covers("s_from", "s_to", "desde_dt", "hasta_dt"))
-               .select(*x.columns).distinct(), 6)
-    cov = t["coverage"].where(active_in("desde_dt", "hasta_dt", s, e)).select("ugact_id", "elmun_id").distinct()
-    x = passed(x.join(cov, ["ugact_id", "elmun_id"]), 7)
-    prov = t["providers"].where(F.col("prove_id").isNotNull()).select(F.col("prove_id").alias("unfac_id")).distinct()
-    x = passed(x.join(prov, "unfac_id"), 8)
-    sib = report.contract_intervals(t["contracts"])
-    passed(report._join(x, sib, ["ugact_id", "unfac_id"], "left_semi", overlaps("uf_from", "uf_to", "desde_dt", "hasta_dt")), 9)
-
-    reached = reduce(lambda a, b: a.unionByName(b), stages).groupBy(*key).agg(F.max("_stage").alias("_reached"))
-    reached = reached.select(*[F.col(c).alias(f"_k_{c}") for c in key], "_reached")
-    names = F.array(*[F.lit(n) for n in LINKS])
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in key])
-    k = k0.join(reached, cond, "left").select(
-        *[F.col(c).alias(f"_f_{c}") for c in key], F.coalesce(F.col("_reached") + 1, F.lit(0)).alias("_fail")
-    ).where(F.col("_fail") < len(LINKS))
-    k = k.withColumn("failed_link", names[F.col("_fail")])
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_f_{c}")) for c in key])
-    return cur.join(k, cond).select("uftrg_id", "desde_dt", "versi_id", "failed_link")
+    x = _follow(x, activities, ["ugact_id"], 4, ("muntr_id", "ugact_id", "unfac_id"))
+    places = t["municipal_services"].where(active).select("muntr_id", "elmun_id").distinct()
+    x = _follow(x, places, ["muntr_id"], 5, ("elmun_id", "ugact_id", "unfac_id"))
+    spells = t["municipalities"].select("elmun_id", F.col("desde_dt").alias("s_from"), F.col("hasta_dt").alias("s_to"))
+    x = _follow(x, spells, ["elmun_id"], 6, ("elmun_id", "ugact_id", "unfac_id"), covers("s_from", "s_to", "desde_dt", "hasta_dt"))
+    coverage = t["coverage"].where(active).select("ugact_id", "elmun_id").distinct()
+    x = _follow(x, coverage, ["ugact_id", "elmun_id"], 7, ("ugact_id", "unfac_id"))
+    providers = t["providers"].select(F.col("prove_id").alias("unfac_id")).distinct()
+    x = _follow(x, providers, ["unfac_id"], 8, ("ugact_id", "unfac_id"))
+    siblings = report._sibling_counts(x.where("_passed = 9"), t["contracts"]).drop("n_uf")
+    x = _follow(x, siblings, ["ugact_id", "unfac_id", "desde_dt", "hasta_dt"], 9)
+
+    failed = x.groupBy(*_FACT).agg(F.max("_passed").alias("_passed")).where(F.col("_passed") < len(LINKS)).select(
+        *[F.col(c).alias(f"_k_{c}") for c in _FACT], F.get(F.array(*map(F.lit, LINKS)), F.col("_passed")).alias("failed_link")
+    )
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in _FACT])
+    return cur.join(failed, same).select("uftrg_id", "desde_dt", "versi_id", "failed_link")
 
 
 def contract_lifecycle(t: Tables) -> DataFrame:
