@@ -90,3 +90,14 @@ def test_anomalies_match_median_rule(spark):
     got = [(r["month_start"], round(r["score"], 6)) for r in facts.population_anomalies(pop(spark, rows)).collect()]
     # median 11 (mean of 11 and 11), deviations 1,0,1,1,0,1,79,0 -> MAD 1; only 90 is beyond 5 MADs
     assert got == [(D(2019, 7, 1), 79.0)]
+
+
+def test_forecast_follows_the_line_of_the_current_values(spark):
+    window = [D(2021, m, 1) for m in range(7, 13)] + [D(2022, m, 1) for m in range(1, 7)]
+    rows = [(1, 2, Decimal(100 + 10 * i), Decimal(0), d, None, None) for i, d in enumerate(window)]
+    rows += [(1, 1, Decimal(9999), Decimal(0), d, None, None) for d in window]  # replaced versions
+    rows += [(1, 9, Decimal(5000), Decimal(0), d, None, None) for d in (D(2021, 6, 30), D(2022, 7, 1))]  # outside
+    rows += [(2, 1, Decimal(7), Decimal(0), d, None, None) for d in window[:5]]  # too few months
+    (got,) = facts.population_forecast(pop(spark, rows)).collect()
+    assert (got["uftrg_id"], got["n_months"]) == (1, 12)
+    assert abs(got["slope"] - 10) < 1e-6 and abs(got["forecast"] - 220) < 1e-6

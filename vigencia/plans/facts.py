@@ -236,9 +236,11 @@ FORECAST_WINDOW = Period(dt.date(2021, 7, 1), dt.date(2022, 6, 30))
 def population_forecast(population: DataFrame, window: Period = FORECAST_WINDOW, min_months: int = 6) -> DataFrame:
     """Next month's inhabitants from a least-squares line over the window's months.
 
-    The fit needs only five sums per service, so it is a plain aggregate.
+    The fit needs only five sums per service, so it is a plain aggregate. Versions
+    are compared within one start day, so days outside the window are left out first.
     """
-    v = monthly_values(current_population(population)).where(
+    recent = population.where(F.col("desde_dt").between(F.lit(window.start), F.last_day(F.lit(window.end))))
+    v = monthly_values(current_population(recent)).where(
         F.col("month_start").between(F.lit(window.start), F.lit(window.end))
     )
     t = F.months_between(F.col("month_start"), F.lit(window.start)).cast("double")
