@@ -15,15 +15,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     end are ignored, loops only name a node. Each round hangs every node's larger
     neighbours, then its smaller ones, on its smallest neighbour. Chains shrink by
     a factor each round, so the rounds grow with the logarithm of the longest
-    chain; they go on until the edges stop changing. A node with many neighbours
-    costs one combined minimum and a join that adaptive execution can split.
-    Lineage is cut by ``checkpoint`` in the cluster's shared folder.
+    chain; they end once every node hangs on a node that hangs on itself. A node
+    with many neighbours costs one combined minimum and a join that adaptive
+    execution can split. Lineage is cut by ``checkpoint`` in the cluster's shared folder.
     """
     use_shared_checkpoints(edges.sparkSession)
     known = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
     # Every edge points from the larger node to the smaller one; loops keep lone nodes.
     e = known.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
     while True:
         both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -33,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         e = e.join(low, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))
         )).alias("e")).select("e.a", "e.b").distinct().checkpoint()
-        now = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return e.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
-        before = now
+        spare, above = e.agg(
+            F.count(F.lit(1)) - F.count_distinct("a"), F.count_distinct("b") - F.count_if(F.col("a") == F.col("b"))
+        ).first()
+        if spare == above == 0:  # one edge a node, and only roots at their ends
+            return e.select(F.col("a").alias("node"), F.col("b").alias("component"))
