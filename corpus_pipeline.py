@@ -44,8 +44,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of each document's token pieces in sequences of 1024 tokens."""
-    return pack_documents(docs, vocabulary())
+    """The token ids of each document's pieces, with their places in sequences of 1024 tokens."""
+    return pack_documents(docs, vocabulary(), with_ids=True).drop("ids_crc32")
 
 
 STAGES = [

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from conftest import data_dir
+from corpus_pipeline import packed_sequences
 from vigencia.llm.fingerprints import fingerprint_edits, fingerprints, likeness
 from vigencia.llm.mixing import mix_sources
 from vigencia.llm.packing import cut_into_pieces, pack_pieces, plan_sequences
@@ -107,6 +108,16 @@ def test_packing_round_trip(docs):
     assert pack_pieces(pieces.limit(0)).count() == 0
 
 
+def test_training_sequences_hold_their_tokens(spark, docs):
+    got = packed_sequences(spark, docs, "").toPandas().sort_values(["sequence_id", "offset"])
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    want = Counter(i for _, text, _ in ROWS for i in [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2])
+    assert Counter(i for ids in got.ids for i in ids) == want
+    for _, own in got.groupby("sequence_id"):
+        assert own.offset.tolist() == [0, *own.ids.map(len).cumsum().tolist()[:-1]] and own.ids.map(len).sum() <= 1024
+
+
 def test_plans_need_few_sequences():
     rng = np.random.default_rng(1)
     for n in (1, 7, 60, 5000):

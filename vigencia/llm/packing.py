@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigencia.llm.frames import parts, slices
+from vigencia.llm.frames import parts, slices, written
 from vigencia.operators.numbering import number_in_group
 from vigencia.session import use_shared_checkpoints
 
@@ -185,7 +185,11 @@ def pack_pieces(pieces: DataFrame, length: int = 1024, id_col: str = "doc_id") -
     )
 
 
-def pack_documents(docs: DataFrame, ranks: str, length: int = 1024, end: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Where every piece of every document goes: see ``cut_into_pieces`` and ``pack_pieces``."""
+def pack_documents(
+    docs: DataFrame, ranks: str, length: int = 1024, end: int = 2, with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Where every piece of every document goes, with its token ids if asked for: see ``cut_into_pieces`` and ``pack_pieces``."""
     use_shared_checkpoints(docs.sparkSession)
-    return pack_pieces(cut_into_pieces(docs, ranks, length, end, False, id_col, text_col).checkpoint(), length, id_col)
+    pieces = cut_into_pieces(docs, ranks, length, end, with_ids, id_col, text_col)
+    # Counting the lengths then doesn't read the ids, and they take less room.
+    return pack_pieces(written(pieces) if with_ids else pieces.checkpoint(), length, id_col)
