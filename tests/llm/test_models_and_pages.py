@@ -83,3 +83,13 @@ def test_archive_round_trip(spark, scratch):
     assert read_archive(spark, f"file:{scratch}/b").where("record_type = 'revisit'").count() == 1
     archive_pages(frame.limit(0), f"file:{scratch}/c")
     assert read_archive(spark, f"file:{scratch}/c").count() == 0
+
+
+def test_archive_keeps_payloads_of_pages_that_share_an_id(spark, scratch):
+    pages = [(1, "a"), (2, "a"), (2, "b"), (None, "a"), (None, "c"), (None, "d"), (3, "d")]
+    archive_pages(spark.createDataFrame([(i, "u", html) for i, html in pages], "page_id long, url string, html string"), f"file:{scratch}/a")
+    got = read_archive(spark, f"file:{scratch}/a").collect()
+    responses = [(r.record_id, bytes(r.payload)) for r in got if r.record_type == "response"]
+    assert sorted(responses) == [("urn:page:", b"c"), ("urn:page:1", b"a"), ("urn:page:2", b"b"), ("urn:page:3", b"d")]
+    revisits = [(r.record_id, r.refers_to) for r in got if r.record_type == "revisit"]
+    assert sorted(revisits) == [("urn:page:", "urn:page:1"), ("urn:page:", "urn:page:3"), ("urn:page:2", "urn:page:1")]

@@ -33,7 +33,7 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
-from vigencia.llm.frames import broadcast_if_small
+from vigencia.llm.frames import BROADCAST_ROWS, broadcast_if_small
 
 SCHEMA = "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 _HEADERS = {
@@ -216,11 +216,14 @@ def archive_pages(
     """
     use_warc(pages.sparkSession)
     html = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
-    rows = pages.select(F.col(id_col).alias("id"), F.sha1(html).alias("digest"), F.octet_length(html).alias("n")).where(F.col("n") >= least_bytes)
-    first = rows.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1 and first is not null")
-    again = rows.join(first, "digest").where("not id <=> first").select("id", "first").distinct()
+    digest = F.unhex(F.sha1(html))
+    rows = pages.select(F.col(id_col).alias("id"), digest.alias("_digest"), F.octet_length(html).alias("n")).where(F.col("n") >= least_bytes)
+    first = rows.groupBy("_digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1 and first is not null")
+    again = rows.join(first, "_digest").where("not id <=> first").select("id", "_digest", "first").distinct()
     named = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
-    records = pages.join(broadcast_if_small(again), F.col(id_col).eqNullSafe(F.col("id")), "left").select(
+    # Pages can share an id, or have none, and differ in payload. With a digest, rows are twice as wide.
+    same = F.col(id_col).eqNullSafe(F.col("id")) & (digest == F.col("_digest"))
+    records = pages.join(broadcast_if_small(again, BROADCAST_ROWS // 2), same, "left").select(
         named(id_col).alias("record_id"), F.when(F.col("first").isNull(), "response").otherwise("revisit").alias("record_type"),
         F.col(url_col).alias("target_uri"), F.when(F.col("first").isNotNull(), named("first")).alias("refers_to"), html.alias("payload"),
     )
