@@ -31,6 +31,23 @@ def test_language_of_held_out_documents(spark, odd):
     assert [r.lang_accepted for r in identify_languages(odd, nothing).collect()] == [False, False, False, True, True]
 
 
+@pytest.mark.parametrize("seed", ["a", "b", "c", "d"])
+def test_copies_of_one_text_leave_a_language_known(spark, seed):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").where("lang = 'en'").select("text", "lang").distinct().limit(60)
+    copies = spark.range(6000).select(F.lit("The same few words again and again.").alias("text"), F.lit("en").alias("lang"))
+    model = fit_language_models(docs.union(copies), F.lit(True), rows=40, seed=seed)
+    assert model.languages == ["en"] and model.usual[0] > 0
+    found = identify_languages(docs, model)
+    assert found.where("lang_accepted").count() == found.count()
+
+
+def test_every_language_is_calibrated(spark):
+    docs = spark.createDataFrame([(f"word {'abcdefghij'[i]} of a made-up text", "en") for i in range(10)], "text string, lang string")
+    for seed in "abcdef":  # with so few texts to take, some seeds take none to calibrate on
+        model = fit_language_models(docs, F.lit(True), rows=1, seed=seed)
+        assert model.languages == ["en"] and model.usual[0] > 0
+
+
 def test_quality_of_held_out_documents(spark, odd):
     folder = data_dir("sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

@@ -175,24 +175,39 @@ class LanguageModels:
 def fit_language_models(
     docs: DataFrame, learn: Column, rows: int = 800, order: int = 5, text_col: str = "text", lang_col: str = "lang", seed: str = "fit"
 ) -> LanguageModels:
-    """Models from about ``rows`` documents of each language, and as many as a quarter of them to calibrate on.
+    """Models from about ``rows`` distinct texts of each language, and as many as a quarter of them to calibrate on.
 
-    Only rows where ``learn`` holds and text and language are not null count. Which
-    ones are taken follows from a hash of their text, so copies stay together; with
-    fewer rows than that, all are taken, and without any the model knows no language
-    and accepts every text that has a letter. The words' counts of the sample are summed
-    on the executors.
+    Only rows where ``learn`` holds, the language is not null and the text has a letter
+    count, and copies of a text count once. Which texts are taken follows from their
+    hash; with fewer than that, all are taken for both, and without any the model knows
+    no language and accepts every text that has a letter. A language of which no text
+    was taken to calibrate on is calibrated on those it was fitted on. The words' counts
+    of the sample are summed on the executors.
     """
-    known = docs.where(learn & F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    sizes = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}  # one row a language
+    known = docs.where(learn & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"[\p{L}\p{M}]")).select(
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.lit(seed), text_col).alias("key")
+    )
+    chance = F.shiftrightunsigned("key", 11) / F.lit(float(2**53))
+    sizes = known.select("lang", "key").distinct().groupBy("lang").agg(F.count(F.lit(1)), F.min(chance)).collect()  # one row a language
     if not sizes:
         return LanguageModels([], [], [], [])
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), text_col), 11) / F.lit(float(2**53))
     quota = F.lit(0.0)
-    for name, n in sizes.items():
-        quota = F.when(F.col(lang_col) == name, F.lit(1.25 * rows / n)).otherwise(quota)
-    few = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, n <= 1.25 * rows)])
-    sample = known.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), (chance / quota).alias("at"), few[F.col(lang_col)].alias("few"))
+    for name, n, lowest in sizes:  # the text with the lowest hash is always fitted on
+        quota = F.when(F.col("lang") == name, F.lit(max(1.25 * rows / n, 2 * lowest))).otherwise(quota)
+    few = F.create_map(*[F.lit(x) for name, n, _ in sizes for x in (name, n <= 1.25 * rows)])
+
+    def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # no larger than the sample
+        for batch in slices(batches):
+            fresh = []
+            for pair in zip(batch["lang"].to_pylist(), batch["key"].to_pylist()):
+                fresh.append(pair not in seen)
+                seen.add(pair)
+            yield batch.filter(pa.array(fresh, pa.bool_()))
+
+    # Each task leaves out its own copies, so a text that fills the table isn't shuffled with them all.
+    picked = known.withColumn("at", chance / quota).withColumn("few", few[F.col("lang")]).where("few or at < 1")
+    sample = picked.mapInArrow(once, picked.schema).dropDuplicates(["lang", "key"])
     fitted = sample.where("few or at < 0.8")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +229,10 @@ def fit_language_models(
     if not counts:
         return LanguageModels([], [], [], [])
     model = LanguageModels.fit(counts, order)
-    held = sample.where("(few or at >= 0.8) and at < 1").where(F.col("lang").isin(list(counts))).select("lang", "text").toArrow()
+    held = sample.where("few or at >= 0.8").select("lang", "text").toArrow()
+    if missing := set(counts) - set(held["lang"].to_pylist()):
+        held = pa.concat_tables([held, fitted.where(F.col("lang").isin(list(missing))).select("lang", "text").toArrow()])
+    held = held.filter(pc.is_in(held["lang"], pa.array(list(counts), pa.string())))
     model.calibrate(held["text"].combine_chunks(), held["lang"].to_pylist())
     del words, counts, held
     pa.default_memory_pool().release_unused()
