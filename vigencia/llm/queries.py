@@ -15,6 +15,7 @@ from vigencia.llm.language_id import fit_language_models, identify_languages
 from vigencia.llm.mixing import mix_sources
 from vigencia.llm.packing import pack_documents
 from vigencia.llm.quality import fit_quality_model, score_quality
+from vigencia.llm.resampling import resample
 from vigencia.llm.search import search
 from vigencia.llm.sharding import shard_documents
 from vigencia.llm.url_filter import judge_pages
@@ -95,3 +96,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_language_models(docs, ~held_out(4, 2))
     found = identify_languages(docs.select("doc_id", "text", held_out(4, 2).alias("held_out")), model)
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), F.col("lang_accepted").alias("accepted"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight as a text like the benchmark's; the best tenth, drawn at random by weight, has ranks."""
+    return resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +27,21 @@ def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, codes[real], starts
 
 
+def plain_words(texts: pa.Array, digits: bool = True) -> pa.Array:
+    """The texts with A-Z in lower case and a space for all other ASCII characters but a-z and, if wanted, 0-9.
+
+    Characters beyond ASCII stay. All texts are changed in one pass over their bytes,
+    whose number stays; a null text becomes empty.
+    """
+    texts = pc.fill_null(texts.cast(pa.string()), "")
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
+    own = bytes(memoryview(data)[offsets[0] : offsets[-1]]) if data else b""
+    kept = string.ascii_lowercase + string.digits * digits
+    table = bytes(c if c > 127 or chr(c) in kept else ord(chr(c).lower()) if 65 <= c <= 90 else 32 for c in range(256))
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer((offsets - offsets[0]).astype(np.int32)), pa.py_buffer(own.translate(table)))
+
+
 def sums_by_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The sum of the values (rows of them, or numbers) between each start and the next."""
     total = np.concatenate((np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)))
