@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigencia.llm.divergence import source_divergence
 from vigencia.llm.fingerprints import fingerprint_edits
 from vigencia.llm.frames import read
 from vigencia.llm.jaccard_join import jaccard_groups
@@ -101,3 +102,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's weight as a text like the benchmark's; the best tenth, drawn at random by weight, has ranks."""
     return resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's use of words is from the others of its language, and the terms that set it apart."""
+    return source_divergence(read(spark, folder, "documents"))
