@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -51,11 +52,12 @@ def _encoder(ranks: str):
 
 
 @cache
-def _frame(ranks: str, role: str) -> tuple[list[int], list[int]]:
+def _frame(ranks: str, role: str) -> tuple[np.ndarray, np.ndarray]:
     """The tokens before and after the text of a turn of this role."""
     encoder = _encoder(ranks)
     name = escape(role).replace("\n", "<|n|>")
-    return [encoder.encode_single_token(START), *encoder.encode_ordinary(name + "\n")], [encoder.encode_single_token(END), *encoder.encode_ordinary("\n")]
+    framed = lambda mark, text: np.array([encoder.encode_single_token(mark), *encoder.encode_ordinary(text)], np.int32)
+    return framed(START, name + "\n"), framed(END, "\n")
 
 
 def _read_turns(text: str) -> list[tuple[str, str]]:
@@ -123,8 +125,10 @@ def format_conversations(
 
     @F.arrow_udf("int")
     def count(role: pa.Array, text: pa.Array) -> pa.Array:
-        encode = _encoder(shared.value).encode_ordinary
-        return pa.array([sum(map(len, _frame(shared.value, r))) + len(encode(escape(t))) for r, t in zip(role.to_pylist(), text.to_pylist())], pa.int32())
+        encode = _encoder(shared.value).encode_to_numpy
+        return pa.array([
+            sum(map(len, _frame(shared.value, r))) + len(encode(escape(t), disallowed_special=())) for r, t in zip(role.to_pylist(), text.to_pylist())
+        ], pa.int32())
 
     listed = lambda *columns: F.array_sort(F.collect_list(F.struct("turn", "digest", *columns))).alias("turns")
     paths = rows.withColumn("size", count("role", "text")).groupBy("conv").agg(listed("size")).select(
@@ -139,18 +143,22 @@ def format_conversations(
 
     @F.arrow_udf("struct<ids: array<int>, loss: array<struct<from: int, to: int>>>")
     def tokens(added: pa.Array) -> pa.Array:
-        encode, out = _encoder(shared.value).encode_ordinary, []
+        encode = _encoder(shared.value).encode_to_numpy
+        pieces, ends, spans, span_ends, total = [], [0], [], [0], 0
         for own in added.to_pylist():
-            ids, loss = [], []
             for turn in own:
                 head, tail = _frame(shared.value, turn["role"])
-                text = encode(escape(turn["text"]))
+                text = encode(escape(turn["text"]), disallowed_special=())
+                pieces += head, text, tail
                 if turn["role"] == learn:
-                    loss.append({"from": len(ids) + len(head), "to": len(ids) + len(head) + len(text)})
-                ids += head + text + tail
-            out.append({"ids": ids, "loss": loss})
-        span = pa.struct([("from", pa.int32()), ("to", pa.int32())])
-        return pa.array(out, pa.struct([("ids", pa.list_(pa.int32())), ("loss", pa.list_(span))]))
+                    spans.append((total + len(head) - ends[-1], total + len(head) + len(text) - ends[-1]))
+                total += len(head) + len(text) + len(tail)
+            ends.append(total)
+            span_ends.append(len(spans))
+        listed = lambda ends, values: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+        ids = pa.array(np.concatenate([*pieces, ()]).astype(np.int32))
+        loss = pa.StructArray.from_arrays([pa.array([s[k] for s in spans], pa.int32()) for k in (0, 1)], ["from", "to"])
+        return pa.StructArray.from_arrays([listed(ends, ids), listed(span_ends, loss)], ["ids", "loss"])
 
     texts = rows.groupBy("conv").agg(listed("role", "text"))
     added = F.transform(F.slice("turns", F.col("known") + 1, F.size("turns")), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
@@ -195,7 +203,7 @@ def conversation_digests(rows: DataFrame, ranks: str, id_col: str = "conv_id") -
         decode, out = _encoder(shared.value).decode, []
         digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for own, spans in zip(ids, loss):
-            own = own.values.to_pylist()
+            own = own.values.to_numpy().tolist()
             text = decode(own)
             turns = _read_turns(text)
             learned = "".join(unescape(decode(own[s["from"] : s["to"]])) for s in spans.as_py())
