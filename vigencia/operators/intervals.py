@@ -133,3 +133,43 @@ def bucketed_interval_join(
         *[F.col(f"_l_{k}").alias(k) for k in on],
         *[c for c in j.columns if c not in ("_bl", "_br") and not c.startswith(("_l_", "_r_"))],
     )
+
+
+def count_overlapping(
+    intervals: DataFrame, asked: DataFrame, keys: Sequence[str], rows: str, out: str,
+    interval: tuple[str, str] = ("uf_from", "uf_to"), span: tuple[str, str] = ("desde_dt", "hasta_dt"),
+) -> DataFrame:
+    """``asked`` with ``out``: the sum of ``rows`` over the intervals of the same keys that overlap each span; none, no row.
+
+    What overlaps a span has begun by its last day and has not ended before its
+    first: two running totals over the key's days. No pairs are made, so the work
+    grows with intervals plus spans. That holds where neither is inverted; only
+    pairs with an inverted side are compared one by one. ``asked`` must hold its
+    keys and span alone, distinct and without null dates. Rows with a null key
+    match nothing, an interval without a start neither; without an end it is open.
+    """
+    keys, (f, t), (sf, st) = list(keys), interval, span
+    known = intervals.where(_not_null(keys) & F.col(f).isNotNull())
+    asked = asked.where(_not_null(keys))
+    inverted = F.coalesce(F.col(t) < F.col(f), F.lit(False))
+    zero = F.lit(0).cast("bigint")
+
+    # Each span asks for what has begun on its last day and what has ended on its first.
+    events = known.where(~inverted).select(*keys, F.explode(F.array(
+        F.struct(F.col(f).alias("_day"), F.col(rows).alias("_begun"), zero.alias("_ended")),
+        F.struct(F.date_add(t, 1).alias("_day"), zero.alias("_begun"), F.col(rows).alias("_ended")),
+    )).alias("_e")).select(*keys, "_e.*").where(F.col("_day").isNotNull())
+    looks = asked.where(F.col(sf) <= F.col(st)).select("*", F.explode(F.array(
+        F.struct(F.col(st).alias("_day"), F.lit(1).alias("_sign")), F.struct(F.col(sf).alias("_day"), F.lit(-1).alias("_sign"))
+    )).alias("_e")).select(*keys, sf, st, "_e.*")
+    so_far = Window.partitionBy(*keys).orderBy("_day")  # with all rows of the day itself
+    total = F.when(F.col("_sign") > 0, F.sum("_begun").over(so_far)).otherwise(-F.sum("_ended").over(so_far))
+    counted = events.unionByName(looks, allowMissingColumns=True).withColumn(out, total).where(F.col("_sign").isNotNull())
+
+    # Inverted intervals meet all spans, the others only inverted spans.
+    kinds = F.when(F.col(sf) > F.col(st), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    pairs = asked.withColumn("_inverted", F.explode(kinds)).join(known.select(*keys, f, t, rows, inverted.alias("_inverted")), [*keys, "_inverted"])
+    pairs = pairs.where((F.col(f) <= F.col(st)) & (F.coalesce(F.col(t), F.col(sf)) >= F.col(sf))).withColumn(out, F.col(rows))
+    names = [*keys, sf, st]
+    both = counted.select(*names, out).unionByName(pairs.select(*names, out))
+    return both.groupBy(*names).agg(F.sum(out).alias(out)).where(F.col(out) > 0)

@@ -102,12 +102,7 @@ def sibling_contract_multiplicity(t: Tables, period: Period = JULY_2017) -> Data
     links = links.select("uftrg_id", "ufuga_id").distinct()
     contracts = t["contracts"].select("ufuga_id", "ugact_id", "unfac_id")
     x = facts.join(links, "uftrg_id").join(contracts, "ufuga_id")
-    keys = x.where(F.col("ugact_id").isNotNull() & F.col("unfac_id").isNotNull()).select(
-        "ugact_id", "unfac_id", "desde_dt", "hasta_dt"
-    ).distinct()
-    counts = report._join(
-        keys, report.contract_intervals(t["contracts"]), ["ugact_id", "unfac_id"], residual=overlaps("uf_from", "uf_to", "desde_dt", "hasta_dt")
-    ).groupBy("ugact_id", "unfac_id", "desde_dt", "hasta_dt").agg(F.sum("uf_rows").alias("siblings"))
+    counts = report._sibling_counts(x, t["contracts"]).withColumnRenamed("n_uf", "siblings")
     out = x.join(counts, on=["ugact_id", "unfac_id", "desde_dt", "hasta_dt"], how="left")
     return out.select(
         "uftrg_id", "desde_dt", "versi_id", "ufuga_id",

@@ -10,13 +10,15 @@ one table at a time would shuffle the largest input a dozen times. Instead:
    the facts in scope are reduced to the current version per
    ``(uftrg_id, desde_dt)``: a map-side-combined aggregate plus a semi-join on
    that small key set, so a hot contract service never lands whole in a task.
-2. **Links.** The keys are joined through the dimension chain. Tables that
-   only multiply rows (registered periods, the second provider row, sibling
-   and repeated contracts) are pre-counted per key and carried as a
-   multiplicity ``_n`` instead of being joined row by row. Period-activity
-   tests use literal bounds for a single period, so they reach the scans as
-   pushed filters; for a report over many months each fact key carries its own
-   month and the tests become residual join conditions.
+2. **Links.** The dimension tables are joined to each other first, without any
+   fact, into one table of links whose validity is the intersection of its
+   parts'. The keys then meet it in one join, in which those that can't connect
+   drop out. Tables that only multiply rows (registered periods, the second
+   provider row, sibling and repeated contracts) are pre-counted per key and
+   carried as a multiplicity ``_n`` instead of being joined row by row; sibling
+   contracts come from running totals per day. Period-activity tests use literal
+   bounds for a single period, so they reach the scans as pushed filters; for a
+   report over many months each fact key carries its own month.
 3. **Facts.** The full fact rows are joined to the links once, on the key.
    That single join is the only pass over the fact rows besides the key scan
    and the final aggregation, which combines map-side.
@@ -32,12 +34,13 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigencia.functions.shares import one_weight
-from vigencia.functions.temporal import active_in, covers, overlaps
+from vigencia.functions.temporal import active_in, covers
 from vigencia.operators.allocation import operator_shares
+from vigencia.operators.intervals import count_overlapping
 from vigencia.period import DATA_SPAN, JULY_2017, Period
 from vigencia.tables import AMOUNT, Tables
 
@@ -199,73 +202,93 @@ def contract_intervals(contracts: DataFrame) -> DataFrame:
 
 
 def _sibling_counts(x: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Contract rows with the same activity and provider overlapping each fact interval.
+    """Contract rows with the same activity and provider overlapping each fact interval of ``x``, where there are any."""
+    keys = ["ugact_id", "unfac_id"]
+    asked = x.select(*keys, "desde_dt", "hasta_dt").distinct()
+    return count_overlapping(contract_intervals(contracts), asked, keys, "uf_rows", "n_uf")
 
-    Counted once per distinct (activity, provider, fact interval), taken from
-    the shortest prefix of the link chain, so the rest of the chain is built
-    once.
+
+def _active_rows(t: Tables, table: str, scope: Scope, *columns: str | Column) -> DataFrame:
+    """A dated table's rows with the days ``p_from`` to ``p_to`` on which a period finds them active.
+
+    A row is active in the period that it starts in even if it ends before, so an
+    inverted one counts on its first day. One period for all facts is tested here
+    and reaches the scan.
     """
-    sib_keys = x.select("ugact_id", "unfac_id", "desde_dt", "hasta_dt").distinct()
-    return _join(
-        sib_keys, contract_intervals(contracts), ["ugact_id", "unfac_id"],
-        residual=overlaps("uf_from", "uf_to", "desde_dt", "hasta_dt"),
-    ).groupBy("ugact_id", "unfac_id", "desde_dt", "hasta_dt").agg(F.sum("uf_rows").alias("n_uf"))
+    df = t[table].where(F.col("desde_dt").isNotNull())
+    if not scope.per_month:
+        df = df.where(active_in("desde_dt", "hasta_dt", *scope.bounds))
+    end = F.when(F.col("hasta_dt").isNotNull(), F.greatest("desde_dt", "hasta_dt"))
+    return df.select(*columns, F.col("desde_dt").alias("p_from"), end.alias("p_to"))
 
 
-def _fact_links(keys: DataFrame, t: Tables, scope: Scope) -> DataFrame:
-    """Fact keys joined to every matching contract, activity, municipality and
-    provider row, with multiplicity ``_n``; one row per distinct combination of
-    output-bearing rows."""
-    services = t["contract_services"].select(
-        "uftrg_id", "ufuga_id", "muntr_id",
-        F.col("desde_dt").alias("t_from"), F.col("hasta_dt").alias("t_to"),
-    )
-    x = _active_join(
-        keys, services, ["uftrg_id"], "t_from", "t_to", scope,
-        residual=covers("t_from", "t_to", "desde_dt", "hasta_dt"),
-    ).drop("t_from", "t_to")
+def _contracted_services(t: Tables, scope: Scope) -> DataFrame:
+    """Contract services with their contract's activity and provider.
 
-    contracts = t["contracts"]
-    x = _join(x, contracts.select("ufuga_id", "ugact_id", "unfac_id"), ["ufuga_id"])
-    x = x.join(_sibling_counts(x, contracts), on=["ugact_id", "unfac_id", "desde_dt", "hasta_dt"])
+    ``n_d`` counts the contract's rows, which a report meets in two roles: with
+    the service, and again by contract and activity.
+    """
+    services = _active_rows(
+        t, "contract_services", scope, "uftrg_id", "ufuga_id", "muntr_id", F.col("desde_dt").alias("f_from"), F.col("hasta_dt").alias("f_to")
+    ).withColumnsRenamed({"p_from": "a_from", "p_to": "a_to"})
+    own = t["contracts"].groupBy("ufuga_id", "ugact_id", "unfac_id").agg(F.count(F.lit(1)).alias("n_own"))
+    again = F.sum("n_own").over(Window.partitionBy("ufuga_id", "ugact_id"))  # one row a provider
+    contracts = own.select("ufuga_id", "ugact_id", "unfac_id", (F.col("n_own") * again).alias("n_d"))
+    return services.join(contracts.where("ugact_id is not null and unfac_id is not null"), "ufuga_id")
 
-    periods = t["contract_periods"].where(scope.fact_filter())
-    x = _join(x, _count(periods, ["ufuga_id", "desde_dt"], "n_p"), ["ufuga_id", "desde_dt"])
 
-    activities = t["managed_activities"].where(
-        F.col("activ_id").isin(*COLLECTION_ACTIVITIES) & F.col("comau_id").isNotNull()
-    ).select(
-        "ugact_id", "unadm_id", "activ_id", "unges_id",
-        F.col("desde_dt").alias("g_from"), F.col("hasta_dt").alias("g_to"),
-    )
-    x = _active_join(x, activities, ["ugact_id"], "g_from", "g_to", scope).drop("g_from", "g_to")
+def dimension_links(t: Tables, scope: Scope, within_month: bool = True) -> DataFrame:
+    """Every way from a contract service to the rows that a report shows with it, whatever the facts.
 
-    mservices = t["municipal_services"].select(
-        "muntr_id", "elmun_id", "tprec_id", "proce_id",
-        F.col("desde_dt").alias("r_from"), F.col("hasta_dt").alias("r_to"),
-    )
-    x = _active_join(x, mservices, ["muntr_id"], "r_from", "r_to", scope).drop("r_from", "r_to")
+    A link joins a contract service to its contract, a collection activity with a
+    community, a municipal service, a covered municipality and a provider. Its
+    validity is the intersection of its parts':
 
-    coverage = t["coverage"].select(
-        "ugact_id", "elmun_id", F.col("desde_dt").alias("m_from"), F.col("hasta_dt").alias("m_to")
-    )
-    x = _active_join(x, coverage, ["ugact_id", "elmun_id"], "m_from", "m_to", scope).drop("m_from", "m_to")
+    - a fact's own interval must lie within ``f_from`` to ``f_to``;
+    - a period finds all parts active if it ends on ``a_from`` or later and starts
+      on ``a_to`` or earlier.
 
-    munis = t["municipalities"].select(
+    A NULL end is open. ``n_d`` counts the repeated contract and provider rows behind
+    a link. With a period for each fact, ``within_month`` drops links whose parts are
+    never active in the same calendar month.
+    """
+    def narrow(x: DataFrame, table: str, on: list[str], *columns: str, rows: Column | None = None) -> DataFrame:
+        dim = _active_rows({table: t[table] if rows is None else t[table].where(rows)}, table, scope, *on, *columns)
+        x = x.join(dim, on).withColumn("a_from", F.greatest("a_from", "p_from")).withColumn("a_to", F.least("a_to", "p_to")).drop("p_from", "p_to")
+        meet = F.col("a_to").isNull() | (F.trunc("a_from", "month") <= F.col("a_to"))
+        return x.where(meet) if scope.per_month and within_month else x
+
+    collection = F.col("activ_id").isin(*COLLECTION_ACTIVITIES) & F.col("comau_id").isNotNull()
+    x = narrow(_contracted_services(t, scope), "managed_activities", ["ugact_id"], "unadm_id", "activ_id", "unges_id", rows=collection)
+    x = narrow(x, "municipal_services", ["muntr_id"], "elmun_id", "tprec_id", "proce_id")
+    x = narrow(x, "coverage", ["ugact_id", "elmun_id"])
+    spells = t["municipalities"].where(F.col("desde_dt").isNotNull()).select(
         "elmun_id", "tpent_id", F.col("desde_dt").alias("s_from"), F.col("hasta_dt").alias("s_to")
     )
-    x = _join(
-        x, munis, ["elmun_id"], residual=covers("s_from", "s_to", "desde_dt", "hasta_dt")
-    ).drop("s_from", "s_to")
+    x = x.join(spells, "elmun_id").withColumn("f_from", F.greatest("f_from", "s_from")).withColumn("f_to", F.least("f_to", "s_to")).drop("s_from", "s_to")
+    providers = t["providers"].select(F.col("prove_id").alias("unfac_id"), "prove_nm")
+    x = x.join(providers, "unfac_id").join(_count(providers, ["unfac_id"], "n_v"), "unfac_id")
+    return x.withColumn("n_d", F.col("n_d") * F.col("n_v")).drop("n_v", "muntr_id")
 
-    providers = t["providers"]
-    x = _join(x, providers.select("prove_id", "prove_nm"), [("unfac_id", "prove_id")])
-    x = _join(x, _count(providers, ["prove_id"], "n_v2"), [("unfac_id", "prove_id")])
 
-    x = _join(x, _count(contracts, ["ufuga_id", "ugact_id"], "n_uf2"), ["ufuga_id", "ugact_id"])
+def _within(links: DataFrame, keys: DataFrame, scope: Scope) -> DataFrame:
+    """Fact keys joined to the links whose validity holds them and their periods."""
+    holds = covers("f_from", "f_to", "desde_dt", "hasta_dt")
+    if scope.per_month:
+        holds = holds & (F.col("a_from") <= F.col("pe")) & (F.col("a_to").isNull() | (F.col("a_to") >= F.col("ps")))
+    return _join(keys, links, ["uftrg_id"], residual=holds).drop("f_from", "f_to", "a_from", "a_to")
+
 
-    n = F.col("n_p") * F.col("n_v2") * F.col("n_uf2") * F.col("n_uf")
-    return x.withColumn("_n", n).drop("n_p", "n_v2", "n_uf2", "n_uf")
+def _fact_links(keys: DataFrame, t: Tables, scope: Scope, links: DataFrame | None = None) -> DataFrame:
+    """Fact keys joined to every matching contract, activity, municipality and
+    provider row, with multiplicity ``_n``; one row per distinct combination of
+    output-bearing rows."""
+    x = _within(dimension_links(t, scope) if links is None else links, keys, scope)
+    periods = t["contract_periods"].where(scope.fact_filter())
+    x = _join(x, _count(periods, ["ufuga_id", "desde_dt"], "n_p"), ["ufuga_id", "desde_dt"])
+    siblings = _sibling_counts(_within(_contracted_services(t, scope), keys, scope), t["contracts"])
+    x = x.join(siblings, on=["ugact_id", "unfac_id", "desde_dt", "hasta_dt"])
+    return x.withColumn("_n", F.col("n_p") * F.col("n_d") * F.col("n_uf")).drop("n_p", "n_d", "n_uf")
 
 
 def _attach_billing_and_shares(links: DataFrame, t: Tables, scope: Scope) -> DataFrame:
