@@ -68,6 +68,11 @@ def share_a_day(a_from: DateLike, a_to: DateLike, b_from: DateLike, b_to: DateLi
     return (at.isNull() | (at >= bf)) & (bt.isNull() | (bt >= af))
 
 
+def utc_date(timestamp: str) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(timestamp)) / 86400).cast("int"))
+
+
 def flag(predicate: Column) -> Column:
     """A predicate with NULL read as false."""
     return F.coalesce(predicate, F.lit(False))

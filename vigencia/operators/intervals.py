@@ -67,22 +67,22 @@ def coalesce_spans(
     """Maximal continuous spans per key: overlapping or adjacent intervals merge.
 
     Output ``span_from``, ``span_to`` (NULL when open). Rows are first reduced
-    to the latest end per key and start day.
+    to the latest end per key and start day. Rows with a NULL key part are left
+    out; where NULL is a value like any other, key by a struct of the columns.
     """
     keys = list(keys)
     d = df.where(_not_null(keys) & well_formed(frm, to))
     per_day = d.groupBy(*keys, F.col(frm).alias("_f")).agg(
-        F.max(F.coalesce(F.col(to), _far())).alias("_t")
+        F.max(F.coalesce(F.col(to), _far())).alias("_t"), F.max(F.col(to).isNull()).alias("_open")
     )
     w = Window.partitionBy(*keys).orderBy("_f")
     prev_end = F.max("_t").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts_new = prev_end.isNull() | (F.datediff(F.col("_f"), prev_end) > 1)
     tagged = per_day.withColumn("_new", starts_new.cast("int"))
     tagged = tagged.withColumn("_span", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    spans = tagged.groupBy(*keys, "_span").agg(F.min("_f").alias("span_from"), F.max("_t").alias("_end"))
-    return spans.select(
-        *keys, "span_from", F.when(F.col("_end") == _far(), F.lit(None)).otherwise(F.col("_end")).alias("span_to")
-    )
+    return tagged.groupBy(*keys, "_span").agg(
+        F.min("_f").alias("span_from"), F.when(~F.max("_open"), F.max("_t")).alias("span_to")
+    ).drop("_span")
 
 
 def _bucket_months(frm: Column, to: Column, horizon: Column) -> Column:

@@ -70,10 +70,10 @@ class Scope:
     ``per_month`` gives every fact the calendar month of its ``desde_dt`` as its
     period (a report per month, computed in one plan); otherwise all facts share
     ``period``. ``day`` restricts facts to one start day while dimensions are
-    still judged against ``period``.
+    still judged against ``period``. Without a period, facts of all months enter.
     """
 
-    period: Period
+    period: Period | None
     per_month: bool = False
     day: dt.date | None = None
 
@@ -81,6 +81,8 @@ class Scope:
         d = F.col("desde_dt")
         if self.day is not None:
             return d == F.lit(self.day)
+        if self.period is None:
+            return d.isNotNull()
         return d.between(F.lit(self.period.start), F.lit(self.period.end))
 
     def tag(self, df: DataFrame) -> DataFrame:
@@ -106,6 +108,11 @@ def months_scope(span: Period = DATA_SPAN) -> Scope:
     return Scope(Period(first.start, last.end), per_month=True)
 
 
+def every_month_scope() -> Scope:
+    """Every calendar month in which a fact starts."""
+    return Scope(None, per_month=True)
+
+
 # ---------------------------------------------------------------------------
 # Joins
 # ---------------------------------------------------------------------------
@@ -271,19 +278,19 @@ def dimension_links(t: Tables, scope: Scope, within_month: bool = True) -> DataF
     return x.withColumn("n_d", F.col("n_d") * F.col("n_v")).drop("n_v", "muntr_id")
 
 
-def _within(links: DataFrame, keys: DataFrame, scope: Scope) -> DataFrame:
-    """Fact keys joined to the links whose validity holds them and their periods."""
+def _within(links: DataFrame, keys: DataFrame, scope: Scope, keep: Sequence[str] = ()) -> DataFrame:
+    """Fact keys joined to the links whose validity holds them and their periods; ``keep`` names validity columns that stay."""
     holds = covers("f_from", "f_to", "desde_dt", "hasta_dt")
     if scope.per_month:
         holds = holds & (F.col("a_from") <= F.col("pe")) & (F.col("a_to").isNull() | (F.col("a_to") >= F.col("ps")))
-    return _join(keys, links, ["uftrg_id"], residual=holds).drop("f_from", "f_to", "a_from", "a_to")
+    return _join(keys, links, ["uftrg_id"], residual=holds).drop(*{"f_from", "f_to", "a_from", "a_to"} - set(keep))
 
 
-def _fact_links(keys: DataFrame, t: Tables, scope: Scope, links: DataFrame | None = None) -> DataFrame:
+def _fact_links(keys: DataFrame, t: Tables, scope: Scope, links: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Fact keys joined to every matching contract, activity, municipality and
     provider row, with multiplicity ``_n``; one row per distinct combination of
-    output-bearing rows."""
-    x = _within(dimension_links(t, scope) if links is None else links, keys, scope)
+    output-bearing rows. Other columns of ``keys`` go along."""
+    x = _within(dimension_links(t, scope) if links is None else links, keys, scope, keep)
     periods = t["contract_periods"].where(scope.fact_filter())
     x = _join(x, _count(periods, ["ufuga_id", "desde_dt"], "n_p"), ["ufuga_id", "desde_dt"])
     siblings = _sibling_counts(_within(_contracted_services(t, scope), keys, scope), t["contracts"])
@@ -452,35 +459,36 @@ def report_as_of_load(t: Tables, period: Period = JULY_2017, load_time: dt.datet
     return allocation_report(with_population(t, population_as_of(t["population"], load_time)), period)
 
 
-_DIFF_KEYS = tuple(c for c in DIMENSION_COLUMNS)
-
-
 def report_restatement_diff(
     t: Tables, period: Period = JULY_2017, load_time: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Groups of the period report whose total changed after ``load_time``.
 
-    Both reports are summed per sixteen dimension columns (NULLs grouping
-    together) and full-outer-joined null-safely; a group missing on one side, or
-    whose sum is NULL, counts as zero in ``delta``.
+    Groups are the sixteen dimension columns, NULLs grouping together. Both reports
+    come from one set of links: each fact key carries its inhabitants as known then
+    and as known now. A group missing on one side, or whose sum is NULL, counts as
+    zero in ``delta``.
     """
-    def totals(rep: DataFrame, name: str) -> DataFrame:
-        return rep.groupBy(*_DIFF_KEYS).agg(F.sum("pobdc_qt").cast(AMOUNT).alias(name), F.lit(True).alias(f"has_{name}"))
-
-    before = totals(report_as_of_load(t, period, load_time), "before_qt")
-    after = totals(allocation_report(t, period), "after_qt")
-    b = before.select([F.col(k).alias(f"_b_{k}") for k in _DIFF_KEYS] + ["before_qt", "has_before_qt"])
-    cond = reduce(lambda a, c: a & c, [F.col(f"_b_{k}").eqNullSafe(F.col(k)) for k in _DIFF_KEYS])
-    j = b.join(after, cond, "full_outer")
-    zero = F.lit(Decimal(0)).cast(AMOUNT)
-    changed = (
-        F.col("has_before_qt").isNull() | F.col("has_after_qt").isNull()
-        | ~F.col("before_qt").eqNullSafe(F.col("after_qt"))
+    scope = Scope(period)
+    pop = t["population"].where(scope.fact_filter() & F.col("uftrg_id").isNotNull() & F.col("versi_id").isNotNull())
+    early = F.coalesce(F.col("carga_ts") <= F.lit(load_time), F.lit(False))
+    tops = pop.groupBy("uftrg_id", "desde_dt").agg(F.max("versi_id").alias("top"), F.max(F.when(early, F.col("versi_id"))).alias("top_then"))
+    then = early & (F.col("versi_id") == F.col("top_then"))
+    now = F.col("versi_id") == F.col("top")
+    sides = {"before_qt": F.coalesce(then, F.lit(False)), "after_qt": now}
+    keys = pop.where(F.col("hasta_dt").isNotNull()).join(tops, ["uftrg_id", "desde_dt"]).groupBy("uftrg_id", "desde_dt", "hasta_dt").agg(
+        *[F.sum(F.when(known, F.col("pobin_qt"))).alias(c) for c, known in sides.items()],
+        *[F.max(known).alias(f"has_{c}") for c, known in sides.items()],
+    ).where("has_before_qt or has_after_qt")
+    rows = _with_defaults(_attach_billing_and_shares(_fact_links(keys, t, scope), t, scope))
+    per_w = rows.groupBy(*DIMENSION_COLUMNS, "w").agg(*[_sum_times(c).alias(c) for c in sides], *[F.max(f"has_{c}").alias(f"has_{c}") for c in sides])
+    both = per_w.groupBy(*DIMENSION_COLUMNS).agg(
+        *[F.sum(_weighted(F.col(c))).cast(AMOUNT).alias(c) for c in sides], *[F.max(f"has_{c}").alias(f"has_{c}") for c in sides]
     )
-    return j.where(changed).select(
-        *[F.coalesce(F.col(k), F.col(f"_b_{k}")).alias(k) for k in _DIFF_KEYS],
-        "before_qt", "after_qt",
-        (F.coalesce("after_qt", zero) - F.coalesce("before_qt", zero)).cast(AMOUNT).alias("delta"),
+    zero = F.lit(Decimal(0)).cast(AMOUNT)
+    changed = ~(F.col("has_before_qt") & F.col("has_after_qt")) | ~F.col("before_qt").eqNullSafe(F.col("after_qt"))
+    return both.where(changed).select(
+        *DIMENSION_COLUMNS, "before_qt", "after_qt", (F.coalesce("after_qt", zero) - F.coalesce("before_qt", zero)).cast(AMOUNT).alias("delta")
     )
 
 

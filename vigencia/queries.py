@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigencia.operators import allocation
 from vigencia.operators.intervals import coalesce_spans
 from vigencia.period import DATA_SPAN, JULY_2017, Period
-from vigencia.plans import audits, facts, monthly, quality, relations, report
+from vigencia.plans import audits, cover, facts, monthly, quality, relations, report, settlements
 from vigencia.session import shared_dir
 from vigencia.tables import read_table, read_tables
 
@@ -121,6 +121,14 @@ def allocation_conservation(spark: SparkSession, root: str) -> DataFrame:
     return monthly.allocation_conservation(_t(spark, root))
 
 
+def operator_settlements(spark: SparkSession, root: str) -> DataFrame:
+    return settlements.operator_settlements(_t(spark, root))
+
+
+def sql_job_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return settlements.sql_job_reconciliation(_t(spark, root))
+
+
 # --- Facts ------------------------------------------------------------------------------
 
 def _pop(spark: SparkSession, root: str) -> DataFrame:
@@ -298,6 +306,14 @@ def provider_contract_overlap(spark: SparkSession, root: str) -> DataFrame:
     return relations.provider_contract_overlap(_t(spark, root))
 
 
+def service_cover_outlook(spark: SparkSession, root: str, day: dt.date = cover.EXTRACT_DAY) -> DataFrame:
+    return cover.service_cover_outlook(_t(spark, root), day)
+
+
+def service_link_history(spark: SparkSession, root: str) -> DataFrame:
+    return cover.service_link_history(_t(spark, root))
+
+
 # --- Maintained tables ---------------------------------------------------------------------
 
 def _fresh_folder(spark: SparkSession, name: str) -> str:
