@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigencia.session import shared_dir
@@ -36,6 +37,17 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 800) -> Iterator[pa.Re
     pa.default_memory_pool().release_unused()
 
 
+def by_slices(test: Callable[[pa.Array], np.ndarray], rows: int = 800) -> Callable[[str], Column]:
+    """A test of a text column that looks at so many texts at once. Only texts reach Python, and only its answers come back."""
+    @F.arrow_udf("boolean")
+    def answer(texts: pa.Array) -> pa.Array:
+        found = [test(texts.slice(at, rows)) for at in range(0, len(texts), rows)]
+        pa.default_memory_pool().release_unused()
+        return pa.array(np.concatenate([np.zeros(0, bool), *found]), pa.bool_())
+
+    return answer
+
+
 def parts(spark: SparkSession) -> int:
     """How many parts a shuffle of this session has."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -79,16 +79,18 @@ def drop_near_duplicates(
     none of their group has one. Only the keys of what goes are joined to the texts.
     """
     text_id = F.xxhash64(F.col(text_col).cast("string"))
+    taken = {c.lower() for c in docs.columns}
+    own, text = (next(n for n in (f"{x}{'_' * i}" for i in range(1, 99)) if n not in taken) for x in ("id", "text"))
     rows = _grouped(docs, id_col, text_col, words, percent, block).where("component is not null")
     keys = rows.groupBy("component", "id", "text_id").agg(F.count(F.lit(1)).alias("rows"))
     first = keys.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_id")).alias("first"))
     keys = keys.join(first, "component").select(
-        F.col("id").alias("_id"), F.col("text_id").alias("_text"), "rows", (F.struct(F.col("id").isNull(), "id", "text_id") == F.col("first")).alias("stays")
+        F.col("id").alias(own), F.col("text_id").alias(text), "rows", (F.struct(F.col("id").isNull(), "id", "text_id") == F.col("first")).alias("stays")
     ).where("rows > 1 or not stays").checkpoint()
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (text_id == F.col("_text"))
-    once = docs.join(broadcast_if_small(keys.select("_id", "_text")), same, "left_anti")
-    repeated = docs.join(broadcast_if_small(keys.where("stays").select("_id", "_text")), same)
-    return once.unionByName(repeated.dropDuplicates(["_id", "_text"]).drop("_id", "_text"))
+    same = F.col(id_col).eqNullSafe(F.col(own)) & (text_id == F.col(text))
+    once = docs.join(broadcast_if_small(keys.select(own, text)), same, "left_anti")
+    repeated = docs.join(broadcast_if_small(keys.where("stays").select(own, text)), same)
+    return once.unionByName(repeated.dropDuplicates([own, text]).drop(own, text))
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int, block: int) -> DataFrame:

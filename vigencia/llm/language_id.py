@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigencia.llm.frames import slices
+from vigencia.llm.frames import by_slices, slices
 from vigencia.llm.words import coded_words, gram_hashes, ragged, sums_by_text
 
 UNKNOWN = "und"
@@ -160,10 +160,11 @@ class LanguageModels:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Per text: language, score from 0 to 1, whether it is accepted, and the lowest cross-entropy."""
+        some = pc.match_substring_regex(pc.fill_null(texts, ""), r"\pL").to_numpy(zero_copy_only=False)
         if not self.languages:
-            some = pc.match_substring_regex(pc.fill_null(texts, ""), r"\pL").to_numpy(zero_copy_only=False)
             return [UNKNOWN] * len(texts), np.zeros(len(texts)), some, np.zeros(len(texts))
         entropy, n = self.entropies(texts)
+        n = np.where(some, n, 0)  # marks alone make no language
         best = entropy.argmin(axis=1)
         lowest = entropy[np.arange(len(best)), best]
         score = 1 / np.exp2(-8 * (entropy - lowest[:, None])).sum(axis=1)
@@ -262,9 +263,4 @@ def identify_languages(docs: DataFrame, model: LanguageModels, text_col: str = "
 def keep_identified(docs: DataFrame, model: LanguageModels, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text the model accepts as one of its languages."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield batch.filter(pa.array(shared.value.predict(batch[text_col])[2]))
-
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(by_slices(lambda texts: shared.value.predict(texts)[2])(text_col))

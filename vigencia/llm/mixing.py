@@ -52,7 +52,7 @@ def mix_sources(
     The number comes from inverting the Poisson distribution of the source's rate
     (see ``repetition_rates``) at a hash of the id and ``seed``: the same input and
     seed give the same copies and order. Rows that repeat an id get the same count.
-    ``copy_col``, if given, numbers a row's copies from 0. Ids may be null. Partition
+    ``copy_col``, if given, numbers a row's copies from 0; a column of that name gives way. Ids may be null. Partition
     by partition, the output's rows are in the order of a hash of id and copy.
     """
     taken = {c.lower() for c in docs.columns}
@@ -66,5 +66,5 @@ def mix_sources(
     mixed = copies.withColumn(turn, F.xxhash64(id_col, copy, F.lit(seed + 1)))
     # A hash spreads evenly, so equal parts of its range hold equal numbers of rows without sampling.
     mixed = mixed.repartition(F.shiftright(turn, 48)).sortWithinPartitions(turn)
-    kept = [F.col(f"`{c}`") for c in docs.columns]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != (copy_col or "").lower()]
     return mixed.select(*kept, *([F.col(copy).alias(copy_col)] if copy_col else []))

@@ -30,20 +30,22 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 @cache
-def _encoder(ranks: str):
+def _encoder(ranks: str, special: tuple[tuple[str, int], ...] = ()):
     import tiktoken  # opened once in each worker
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens=dict(special))
 
 
 def cut_into_pieces(
-    docs: DataFrame, ranks: str, length: int = 1024, end: int = 2, with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, ranks: str, length: int = 1024, end: int = 2, with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text",
+    special: tuple[tuple[str, int], ...] = (),
 ) -> DataFrame:
     """Token pieces of all documents: id, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``.
 
     ``ranks`` is the content of a byte-level vocabulary in rank format: a base64 token
-    and its id a line. Strings of special tokens are ordinary text. Each document ends
+    and its id a line. ``special`` names strings that are one token each, with their
+    ids; without it, strings of special tokens are ordinary text. Each document ends
     with the id ``end``; a null text has no other. One longer than ``length`` is cut so
     that only its first piece may be shorter. ``ids_crc32`` is that of the ids as
     little-endian unsigned 32-bit numbers.
@@ -51,11 +53,11 @@ def cut_into_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(shared.value).encode_to_numpy
+        encode = _encoder(shared.value, special).encode_to_numpy
         for batch in slices(batches, 1000):
             row, piece, start, size, crc, out = [], [], [], [], [], []
             for i, text in enumerate(batch["text"].to_pylist()):
-                ids = np.append(encode(text or "", disallowed_special=()), end).astype("<u4")
+                ids = np.append(encode(text or "", allowed_special="all"), end).astype("<u4")
                 first = len(ids) % length or length
                 for k, to in enumerate(range(first, len(ids) + 1, length)):
                     at = max(0, to - length) if k else 0
@@ -186,10 +188,11 @@ def pack_pieces(pieces: DataFrame, length: int = 1024, id_col: str = "doc_id") -
 
 
 def pack_documents(
-    docs: DataFrame, ranks: str, length: int = 1024, end: int = 2, with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, ranks: str, length: int = 1024, end: int = 2, with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text",
+    special: tuple[tuple[str, int], ...] = (),
 ) -> DataFrame:
     """Where every piece of every document goes, with its token ids if asked for: see ``cut_into_pieces`` and ``pack_pieces``."""
     use_shared_checkpoints(docs.sparkSession)
-    pieces = cut_into_pieces(docs, ranks, length, end, with_ids, id_col, text_col)
+    pieces = cut_into_pieces(docs, ranks, length, end, with_ids, id_col, text_col, special)
     # Counting the lengths then doesn't read the ids, and they take less room.
     return pack_pieces(written(pieces) if with_ids else pieces.checkpoint(), length, id_col)

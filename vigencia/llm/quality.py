@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigencia.llm.frames import slices
+from vigencia.llm.frames import by_slices, slices
 from vigencia.llm.words import coded_words, gram_hashes, ragged, sums_by_text
 
 GRAMS = (3, 4)
@@ -183,9 +183,4 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3,
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose score reaches ``threshold``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield batch.filter(pa.array(shared.value.scores(batch[text_col]) >= threshold))
-
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(by_slices(lambda texts: shared.value.scores(texts) >= threshold)(text_col))

@@ -80,15 +80,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive = f"{shared_dir(spark)}/warc-{uuid.uuid4().hex}"
     archive_pages(read(spark, folder, "pages"), archive)
     columns = "record_id string, record_type string, refers_to string, payload_digest string, payload_bytes long"
-    page = lambda c: F.substring_index(c, ":", -1).cast("long")
+    page = lambda c: F.substring_index(c, ":", -1).try_cast("long")  # a page without an id has none here
     return read_archive(spark, archive, columns).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every document's pieces in sequences of 1024 tokens."""
-    return pack_documents(read(spark, folder, "documents"), vocabulary())
+    """The place of every document's pieces in sequences of 1024 tokens, the vocabulary's own end mark read as one token."""
+    return pack_documents(read(spark, folder, "documents"), vocabulary(), special=(("<|endoftext|>", 50256),))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

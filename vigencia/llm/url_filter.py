@@ -45,8 +45,8 @@ def _decision(rule: Column, rules: dict[str, str]) -> Column:
 
 
 def _address(url: Column) -> Column:
-    """A URL without its scheme and fragment: one node of the graph of aliases."""
-    return F.concat(url_host(url), url_path(url), F.regexp_extract(F.coalesce(url, F.lit("")), r"://[^?#]*(\?[^#]*)", 1))
+    """A URL without its scheme and fragment: one node of the graph of aliases. A site's root is ``/``, written or not."""
+    return F.concat(url_host(url), F.coalesce(F.nullif(url_path(url), F.lit("")), F.lit("/")), F.regexp_extract(F.coalesce(url, F.lit("")), r"://[^?#]*(\?[^#]*)", 1))
 
 
 def alias_edges(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -215,17 +215,18 @@ def archive_pages(
     which none has an id. Record ids are ``urn:page:`` and the row's id.
     """
     use_warc(pages.sparkSession)
-    html = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
+    pages = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
+    html = F.coalesce("html", F.lit("")).cast("binary")
     digest = F.unhex(F.sha1(html))
-    rows = pages.select(F.col(id_col).alias("id"), digest.alias("_digest"), F.octet_length(html).alias("n")).where(F.col("n") >= least_bytes)
+    rows = pages.select(F.col("page").alias("id"), digest.alias("_digest"), F.octet_length(html).alias("n")).where(F.col("n") >= least_bytes)
     first = rows.groupBy("_digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1 and first is not null")
     again = rows.join(first, "_digest").where("not id <=> first").select("id", "_digest", "first").distinct()
     named = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
     # Pages can share an id, or have none, and differ in payload. With a digest, rows are twice as wide.
-    same = F.col(id_col).eqNullSafe(F.col("id")) & (digest == F.col("_digest"))
+    same = F.col("page").eqNullSafe(F.col("id")) & (digest == F.col("_digest"))
     records = pages.join(broadcast_if_small(again, BROADCAST_ROWS // 2), same, "left").select(
-        named(id_col).alias("record_id"), F.when(F.col("first").isNull(), "response").otherwise("revisit").alias("record_type"),
-        F.col(url_col).alias("target_uri"), F.when(F.col("first").isNotNull(), named("first")).alias("refers_to"), html.alias("payload"),
+        named("page").alias("record_id"), F.when(F.col("first").isNull(), "response").otherwise("revisit").alias("record_type"),
+        F.col("url").alias("target_uri"), F.when(F.col("first").isNotNull(), named("first")).alias("refers_to"), html.alias("payload"),
     )
     records.write.format("warc").mode("append").save(folder)
 
