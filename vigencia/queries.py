@@ -148,9 +148,13 @@ def population_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def population_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every fact row with its reason, as read back from the validated and quarantine tables."""
+    """Every fact row with its reason, as read back from the validated and quarantine tables.
+
+    The rows per reason are written beside them, in a table whose name ends in ``-reasons``.
+    """
     out = f"{shared_dir(spark)}/quarantine-{uuid.uuid4().hex}"
-    facts.write_quarantine(facts.classify_facts(_pop(spark, root), read_table(spark, root, "contract_services")), out)
+    reasons = facts.write_quarantine(facts.classify_facts(_pop(spark, root), read_table(spark, root, "contract_services")), out)
+    reasons.write.parquet(f"{out}-reasons")
     return facts.read_quarantine(spark, out)
 
 
