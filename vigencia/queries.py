@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigencia.operators import allocation
 from vigencia.operators.intervals import coalesce_spans
 from vigencia.period import DATA_SPAN, JULY_2017, Period
-from vigencia.plans import audits, cover, facts, monthly, quality, relations, report, settlements
+from vigencia.plans import accruals, audits, cover, facts, monthly, quality, relations, report, settlements
 from vigencia.session import shared_dir
 from vigencia.tables import read_table, read_tables
 
@@ -125,6 +125,14 @@ def operator_settlements(spark: SparkSession, root: str) -> DataFrame:
     return settlements.operator_settlements(_t(spark, root))
 
 
+def operator_accruals(spark: SparkSession, root: str) -> DataFrame:
+    return accruals.operator_accruals(_t(spark, root))
+
+
+def operator_entitlement_audit(spark: SparkSession, root: str) -> DataFrame:
+    return accruals.operator_entitlement_audit(_t(spark, root))
+
+
 def sql_job_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return settlements.sql_job_reconciliation(_t(spark, root))
 
