@@ -133,6 +133,36 @@ def test_plans_need_few_sequences():
         assert sum(t for t, _ in plan) <= max(-(-lengths.sum() // 1024), (lengths > 512).sum()) * 1.02 + 1
 
 
+def fewest_sequences(lengths, room):
+    """The fewest sequences for a few pieces, over all orders of filling them."""
+    best = [(0, room)]  # by set of pieces: sequences, and tokens in the last one
+    for pieces in range(1, 1 << len(lengths)):
+        ways = []
+        for i, n in enumerate(lengths):
+            if pieces >> i & 1:
+                used, last = best[pieces ^ 1 << i]
+                ways.append((used, last + n) if last + n <= room else (used + 1, n))
+        best.append(min(ways))
+    return best[-1][0]
+
+
+def test_small_plans_are_optimal():
+    rng = np.random.default_rng(5)
+    for _ in range(80):
+        lengths = rng.integers(1, rng.integers(6, 22), rng.integers(1, 11)).tolist()
+        plan = plan_sequences(np.bincount(lengths, minlength=21), 20)
+        assert sum(times for times, _ in plan) == fewest_sequences(lengths, 20), lengths
+
+
+def test_plan_of_sequences_cut_in_three_comes_close_to_them():
+    rng = np.random.default_rng(1)
+    first, second = rng.integers(200, 500, (2, 8000))
+    third = 1024 - first - second
+    kept = np.flatnonzero((third >= 200) & (third < 500))[:3000]
+    counts = np.bincount(np.concatenate([first[kept], second[kept], third[kept]]), minlength=1025)
+    assert len(kept) == 3000 and sum(times for times, _ in plan_sequences(counts, 1024)) <= 3060
+
+
 def test_search_equals_scoring_everything(spark, docs):
     tables = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").select("doc_id", "text")
     rows = tables.unionByName(docs.select(F.col("doc_id") + 10_000, "text").toDF("doc_id", "text"))

@@ -5,8 +5,9 @@ pieces there are of each length, which is a short table however many documents
 there are. The plan over it is made by bin completion: around the longest piece
 left, fillings are listed that no other filling dominates, best fit first, and the
 chosen one is repeated as often as the pieces last. The first plan is the incumbent;
-branches that can't beat it by the waste they have left are cut off. Spark counts
-the lengths, numbers the pieces of each and gives them their places.
+the search then revisits choices at all depths and cuts off branches that can't beat
+the incumbent by the waste they have so far. Spark counts the lengths, numbers the
+pieces of each and gives them their places.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import base64
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -77,80 +79,100 @@ def cut_into_pieces(
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(cut, schema).withColumnRenamed("id", id_col)
 
 
-def _fillings(counts: np.ndarray, room: int, most: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room``, best fit first: up to ``most`` of them.
+def _exact_pairs(counts: np.ndarray, room: int) -> list[tuple[int, ...]]:
+    """Two pieces that fill ``room``: the most frequent, the most alike and the least alike lengths."""
+    longer = np.arange((room + 1) // 2, room)
+    shorter = room - longer
+    at = np.flatnonzero((counts[longer] > (longer == shorter)) & (counts[shorter] > 0))
+    if not len(at):
+        return []
+    often = at[np.argmax((counts[longer] + counts[shorter])[at])]
+    return [(int(longer[i]), int(shorter[i])) for i in dict.fromkeys((often, at[0], at[-1]))]
+
+
+def _maximal(counts: np.ndarray, have: list[int], room: int, longest: int) -> Iterator[tuple[int, ...]]:
+    """Fillings of ``room`` to which no piece up to their shortest can be added, longest pieces first."""
+    fits = [n for n in have if n <= min(room, longest) and counts[n]]
+    for n in fits:
+        counts[n] -= 1
+        try:
+            for more in _maximal(counts, fits, room - n, n):
+                yield (n, *more)
+        finally:
+            counts[n] += 1
+    if not fits:
+        yield ()
+
+
+def _fillings(counts: np.ndarray, room: int, most: int) -> Iterator[tuple[int, ...]]:
+    """Ways to fill ``room`` that no other way dominates, best fit first.
 
     A filling is dominated by one that has a longer piece in place of some of its
-    own, so at equal waste fewer and longer pieces come first.
+    own, so one piece that fills the room is the only way, and at equal waste fewer
+    pieces come first. Exact pairs are found at once; of all others, the ``most``
+    with the longest pieces are listed.
     """
-    have = np.flatnonzero(counts[: room + 1])
-    if not len(have):
-        return [()]
-    found = []
     if counts[room]:
-        found.append((room,))
-    for a in have[::-1]:  # two and three pieces that leave nothing over
-        if len(found) >= most or 3 * a < room:
-            break
-        b = room - a
-        if 0 < b <= a and counts[b] > (a == b):
-            found.append((int(a), int(b)))
-            continue
-        small = have[(have <= min(a, b - 1)) & (2 * have >= b)]
-        rest = b - small
-        ok = small[(counts[rest] > 0) & (rest <= small)]
-        for x in ok[::-1][:1]:
-            three = (int(a), int(x), int(b - x))
-            if all(counts[v] >= three.count(v) for v in three):
-                found.append(three)
-    for a in have[::-1][:most]:  # else the longest that fits, again and again
-        if len(found) >= most:
-            break
-        fill, left, used = [], room, {}
-        at = a
-        while at > 0:
-            fill.append(int(at))
-            used[at] = used.get(at, 0) + 1
-            left -= at
-            fits = have[have <= min(left, at)][::-1]
-            at = next((x for x in fits if counts[x] > used.get(x, 0)), 0)
-        found.append(tuple(fill))
-    return sorted(dict.fromkeys(found), key=lambda f: (room - sum(f), len(f)))
-
-
-def plan_sequences(counts: np.ndarray, length: int, effort: int = 20_000, branches: int = 3) -> list[tuple[int, tuple[int, ...]]]:
+        yield (room,) if room else ()
+        return
+    pairs = _exact_pairs(counts, room)
+    yield from pairs
+    have = np.flatnonzero(counts[: room + 1])[::-1].tolist()
+    rest = set(islice(_maximal(counts.copy(), have, room, room), most)) - set(pairs)
+    yield from sorted(rest, key=lambda f: (room - sum(f), len(f), [-n for n in f]))
+
+
+def _choice(left: np.ndarray, length: int, rank: int, most: int) -> tuple[int, tuple[int, ...]] | None:
+    """The ``rank``-th (times, filling) around the longest piece left: each as often as pieces last, then each once."""
+    top = int(np.flatnonzero(left)[-1])
+    left[top] -= 1
+    fills = list(islice(((top, *f) for f in _fillings(left, length - top, most)), rank + 1))
+    left[top] += 1
+
+    def lasting(fill: tuple[int, ...]) -> int:
+        return min(int(left[n]) // fill.count(n) for n in set(fill))
+
+    if rank < len(fills):
+        return lasting(fills[rank]), fills[rank]
+    once = [f for f in fills if lasting(f) > 1]
+    return (1, once[rank - len(fills)]) if rank - len(fills) < len(once) else None
+
+
+def plan_sequences(counts: np.ndarray, length: int, effort: int = 20_000, most: int = 64) -> list[tuple[int, tuple[int, ...]]]:
     """(times, lengths of the pieces) for all pieces; ``counts[n]`` pieces have length n.
 
-    ``effort`` bounds the completions tried. The plan is the best found by then, and
-    is known to be optimal when it needs no more sequences than the total length does.
+    The first plan takes the best filling at every step. The search then goes back to
+    steps at all depths, in turn to the last one and to one further up, and follows
+    their next best fillings. ``effort`` bounds the fillings tried after the first plan.
+    A plan is known to be optimal when it needs no more sequences than the total length
+    or the pieces over half a sequence do.
     """
     total = int(counts @ np.arange(len(counts)))
     least = max(-(-total // length), int(counts[length // 2 + 1 :].sum()))
-    best, fewest = None, np.inf
-    stack = [(counts.astype(np.int64), 0, total, None, ())]
-    while stack and (best is None or effort > 0):
-        left, used, rest, plan, fill = stack.pop()
-        if used + -(-rest // length) >= fewest:  # its waste so far rules out a better plan
-            continue
-        if fill:
-            pieces, each = np.unique(fill, return_counts=True)
-            times = int((left[pieces] // each).min())
-            left = left.copy()
-            left[pieces] -= times * each
-            used, rest, plan = used + times, rest - times * sum(fill), (plan, (times, fill))
-        effort -= 1
-        longest = np.flatnonzero(left)
-        if not len(longest):
-            if used < fewest:
-                fewest, best = used, plan
-            if fewest <= least:
+    best, fewest, turn = None, np.inf, 0
+    open_steps = [(None, 0, total, 0)]  # plan so far, its sequences, tokens left, fillings tried
+    while open_steps and effort > 0 and fewest > least:
+        turn += 1
+        up = turn * 0.6180339887 % 1 if turn % 2 else 1  # golden-ratio steps spread over all depths
+        plan, used, rest, rank = open_steps.pop(min(int(up * len(open_steps)), len(open_steps) - 1))
+        left, step = counts.astype(np.int64), plan
+        while step is not None:
+            step, (times, fill) = step
+            for n in fill:
+                left[n] -= times
+        while used + -(-rest // length) < fewest:  # else its waste so far rules out a better plan
+            if not rest:
+                best, fewest = plan, used
+                break
+            chosen = _choice(left, length, rank, most)
+            if chosen is None:
                 break
-            continue
-        top = int(longest[-1])
-        left[top] -= 1
-        options = _fillings(left, length - top, branches if best is not None or rest < 64 * length else 1)
-        left[top] += 1
-        stack += [(left, used, rest, plan, (top, *option)) for option in options[:branches][::-1]]
+            open_steps.append((plan, used, rest, rank + 1))
+            times, fill = chosen
+            for n in fill:
+                left[n] -= times
+            plan, used, rest, rank = (plan, chosen), used + times, rest - times * sum(fill), 0
+            effort -= best is not None
     out = []
     while best is not None:
         best, step = best
