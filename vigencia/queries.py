@@ -353,6 +353,14 @@ def merge_population_increments(spark: SparkSession, root: str, out: str | None
     return maintenance.merge_population_increments(_pop(spark, root), out).read().drop("month_start")
 
 
+def shareable_extracts(spark: SparkSession, root: str, out: str | None = None, replacements: str | None = None) -> DataFrame:
+    """Write a copy of all tables with ids and names replaced, and compute the period report from it."""
+    from vigencia.sources.sharing import write_shareable
+
+    out, replacements = out or _fresh_folder(spark, "shareable"), replacements or _fresh_folder(spark, "replacements")
+    return report.allocation_report(write_shareable(spark, _t(spark, root), out, replacements))
+
+
 # --- Models ----------------------------------------------------------------------------------
 
 def restatement_risk_model(spark: SparkSession, root: str) -> DataFrame:
