@@ -105,10 +105,10 @@ def sql_job_reconciliation(t: Tables) -> DataFrame:
     # Active billing rows multiply a link's facts; without any, they count once.
     billing = t["billing_types"].where("desde_dt is not null").select("elmun_id", F.col("desde_dt").alias("b_from"), F.greatest("desde_dt", "hasta_dt").alias("b_end"), F.col("hasta_dt").isNull().alias("b_open"))
     active = F.col("b_open") | (F.col("b_end") >= F.col("ps"))
-    per_place = x.select("elmun_id", "ps").distinct().join(billing, "elmun_id").where(active).groupBy("elmun_id", "ps").agg(
+    per_place = x.select("elmun_id", "ps").distinct().join(scope.joined(billing), "elmun_id").where(active).groupBy("elmun_id", "ps").agg(
         F.count_if(F.col("b_from") <= month_end).alias("b_month"), F.count_if(F.col("b_from") <= job_end).alias("b_job")
     )
-    x = x.join(per_place, ["elmun_id", "ps"], "left")
+    x = x.join(scope.joined(per_place), ["elmun_id", "ps"], "left")
     n = {
         name: F.when(F.col("a_from") <= end, F.col("_n") * F.greatest(F.lit(1), F.col(f"b_{name}"))).otherwise(0)
         for name, end in (("month", month_end), ("job", job_end))
@@ -116,7 +116,7 @@ def sql_job_reconciliation(t: Tables) -> DataFrame:
     x = x.withColumns({f"n_{name}": c for name, c in n.items()})
     first = F.col("desde_dt") == F.col("ps")
     x = x.where(((F.col("n_month") > 0) & (F.col("has_latest") | first)) | ((F.col("n_job") > 0) & first))
-    x = report._join(x, operator_shares(t["venture_members"], t["assignments"]), ["ufuga_id"], how="left").withColumnRenamed("ps", "period_start")
+    x = report._join(x, scope.joined(operator_shares(t["venture_members"], scope.joined(t["assignments"]))), ["ufuga_id"], how="left").withColumnRenamed("ps", "period_start")
     first = F.col("desde_dt") == F.col("period_start")
     sums = _weighted_by_operator(x, ["period_start"], {
         "sql_qt": _copies("q_latest", "n_month"), "_days": _copies(F.when(first, F.col("q_latest")), "n_month"),
