@@ -4,13 +4,14 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from vigencia.operators.versions import latest_version
 from vigencia.streaming.facts import fact_stream
-from vigencia.streaming.versions import current_rows, monthly_totals, write_fact_changes
+from vigencia.streaming.versions import _follow, current_rows, monthly_totals, write_fact_changes
 from vigencia.tables import SCHEMAS, read_table
 
 JULY, END = dt.date(2017, 7, 1), dt.date(2017, 7, 31)
@@ -52,3 +53,18 @@ def test_changes_add_up_to_the_current_facts(spark, loads):
         changes = loads(facts.where(third == part))
     got, want = current_rows(changes), latest_version(facts).distinct().select(*facts.columns)
     assert want.count() and Counter(got.collect()) == Counter(want.collect())
+
+
+def test_one_call_follows_many_keys():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state = State()
+    chunk = lambda *rows: pd.DataFrame(rows, columns=["fact", "versi_id", "row"])
+    follow = lambda *chunks: sorted(tuple(r) for df in _follow((0,), iter(chunks), state) for r in df.itertuples(index=False))
+    assert follow(chunk(("a", 1, "a1"), ("b", 5, "b5")), chunk(("a", 2, "a2"))) == [("a2", 1), ("b5", 1)]
+    assert follow(chunk(("a", 3, "a3"), ("b", 4, "b4"))) == [("a2", -1), ("a3", 1)]
+    assert follow(chunk(("a", 1, "a1"), ("b", 5, "b5"))) == []

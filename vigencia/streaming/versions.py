@@ -1,7 +1,8 @@
-"""Current facts as a stream of signed changes, from state kept per key.
+"""Current facts as a stream of signed changes, from state kept by key.
 
-Each contract service and period start has a small state in Spark's state store:
-its highest version so far and the distinct rows that carry it. A fact that makes
+For each contract service and period start, Spark's state store holds the highest
+version so far and the distinct rows that carry it. A task is called for a bucket of
+many such keys at once, as a call for each would take longer than its work. A fact that makes
 a row current adds it (``change`` 1); a restatement also takes away the rows that
 it replaces (``change`` -1). Rows of an older version and repeats change nothing,
 however late they arrive. The changes are appended to files, each batch exactly
@@ -10,8 +11,8 @@ once, so no row that was written before is read or written again.
 A sum over changes therefore follows the current facts: ``current_rows`` adds them
 up to the rows themselves, ``monthly_totals`` to inhabitants a month.
 
-A key's input passes through its task in chunks; only the distinct rows tied on its
-top version are held. Where those don't fit in memory, use
+A bucket's input passes through its task in chunks; only the distinct rows tied on their
+key's top version are held. Where those don't fit in memory, use
 :class:`vigencia.streaming.facts.CurrentFacts`, which keeps them in a table.
 """
 
@@ -31,6 +32,7 @@ from vigencia.tables import SCHEMAS
 
 KEYS = ("uftrg_id", "desde_dt")
 FACT = SCHEMAS["population"]
+STATE = ["fact", "versi_id", "row"]
 
 
 def _as_text(name: str, kind: DataType) -> Column:
@@ -43,32 +45,31 @@ def _from_text(text: Column, kind: DataType) -> Column:
 
 
 def _follow(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The changes that one key's new rows make to its current rows."""
-    before, rows = state.get if state.exists else (None, "[]")
-    before_rows = set(json.loads(rows))
-    top, current = before, set(before_rows)
+    """The changes that new rows make to the current rows of one bucket of facts."""
+    before = pd.DataFrame(json.loads(state.get[0]) if state.exists else {c: [] for c in STATE})
+    current = before
     for chunk in chunks:
-        highest = int(chunk["versi_id"].max())
-        if top is None or highest > top:
-            top, current = highest, set()
-        current.update(chunk.loc[chunk["versi_id"] == top, "row"])
-    gone, new = sorted(before_rows - current), sorted(current - before_rows)
+        current = pd.concat([current, chunk[STATE]] if len(current) else [chunk[STATE]]).drop_duplicates("row")
+        current = current[current["versi_id"] == current.groupby("fact")["versi_id"].transform("max")]
+    gone = before.loc[~before["row"].isin(current["row"]), "row"].tolist()
+    new = current.loc[~current["row"].isin(before["row"]), "row"].tolist()
     if gone or new:
-        state.update((top, json.dumps(sorted(current))))
+        state.update((json.dumps({c: current[c].tolist() for c in STATE}),))
         yield pd.DataFrame({"row": gone + new, "change": [-1] * len(gone) + [1] * len(new)})
 
 
-def fact_changes(facts: DataFrame) -> DataFrame:
+def fact_changes(facts: DataFrame, buckets: int = 4096) -> DataFrame:
     """A stream of fact rows as changes to the current facts: their columns and ``change``, 1 or -1.
 
-    Rows with a NULL key or version are dropped.
+    Rows with a NULL key or version are dropped. ``buckets`` has to stay the same for
+    as long as a stream goes on.
     """
     values = F.to_json(F.array(*[_as_text(f.name, f.dataType) for f in FACT]), {"ignoreNullFields": "false"})
     changes = (
         facts.dropna(subset=[*KEYS, "versi_id"])
-        .select(*KEYS, "versi_id", values.alias("row"))
-        .groupBy(*KEYS)
-        .applyInPandasWithState(_follow, "row string, change int", "version int, rows string", "append", GroupStateTimeout.NoTimeout)
+        .select(F.pmod(F.xxhash64(*KEYS), F.lit(buckets)).alias("bucket"), F.concat_ws(" ", *KEYS).alias("fact"), "versi_id", values.alias("row"))
+        .groupBy("bucket")
+        .applyInPandasWithState(_follow, "row string, change int", "current string", "append", GroupStateTimeout.NoTimeout)
     )
     row = F.from_json("row", "array<string>")
     return changes.select(*[_from_text(row[i], f.dataType).alias(f.name) for i, f in enumerate(FACT)], "change")
