@@ -2,10 +2,15 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from vigencia.llm.jaccard_join import drop_near_duplicates, jaccard_groups
+from pyspark.sql import functions as F
+
+from vigencia.llm.jaccard_join import _candidates, _set_id, drop_near_duplicates, jaccard_groups
+from vigencia.llm.shingles import shingle_sets
 from vigencia.llm.signature_tree import linked_groups
 
 
@@ -51,6 +56,28 @@ def test_groups_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({g for _, g in want.values()})
 
 
+def test_chains_of_quotes_make_no_large_group(spark):
+    """Made-up texts that each share a third with the next one; only the last is copied."""
+    rng = random.Random(8)
+    passages = [" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(100)) for _ in range(121)]
+    chain = [" ".join([passages[i], passages[i + 1], passages[(i + 60) % 121][::-1]]) for i in range(120)]
+    chain.append(chain[-1] + " more words")
+    sets = [(_set_id(s), len(s)) for s in shingle_sets(pa.array(chain))]
+    rows = spark.createDataFrame([(i, n, t) for (i, n), t in zip(sets, chain)], "set_id long, n long, text string")
+    found = _candidates(rows.select("text"), rows.select("set_id", "n", F.xxhash64("text").alias("text_id")), 5, 75, 20).collect()
+    sizes = Counter(r.candidates for r in found)
+    assert max(sizes.values()) <= 20
+    assert len({r.candidates for r in found if r.set_id in (sets[-1][0], sets[-2][0])}) == 1
+
+
+def test_other_thresholds_equal_all_pairs(spark):
+    sets = [shingles(t) for t in texts()]
+    docs = spark.createDataFrame(list(enumerate(texts())), "doc_id long, text string")
+    for percent in (60, 71, 90):
+        got = {r.doc_id: r.component_id for r in jaccard_groups(docs, percent=percent, block=5).collect()}
+        assert got == dict(enumerate(groups(sets, percent)))
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     same = "a b c d e f g h"
     rows = [(3, same), (3, same), (None, same), (3, "else"), (None, "alone"), (4, None), (4, None)]

@@ -5,13 +5,17 @@ threshold; a group is what links reach. No link is lost and no group is listed
 as pairs:
 
 1. Equal sets count as one set.
-2. Of each set, only its smallest hashes are dealt out, enough that two linked
-   sets must share several. A shingle that one set alone holds ends there, which
-   settles most documents. Within a batch, a shingle that several sets hold is
-   known to be shared and does not travel to the other batches' copies.
-3. Sets that share enough shingles gather in candidate groups, each set in one.
-   Those shingles that most sets share are left out as far as the threshold allows,
-   so a passage that many documents quote does not draw them together.
+2. Each two shingles that follow one another in the order of a set's hashes make a
+   mark. Linked sets differ in so few shingles that many marks stay whole in both,
+   while sets that only quote the same passage have few in common. The smallest
+   marks of each set are dealt out, enough that two linked sets must share several.
+   A mark that one set alone holds ends there, which settles most documents. Within
+   a batch, a mark that several sets hold is known to be shared and does not travel
+   to the other batches' copies.
+3. Sets that share enough marks gather in candidate groups, each set in one. Those
+   marks that most sets share are left out as far as the threshold allows, so a
+   passage that many documents quote does not draw them together.
+   A group that is still large is taken apart by all marks of its sets.
 4. Signature trees find the exact links in each candidate group. A large group is
    cut into blocks, each with the group's first set; only sets that don't reach
    that one meet the other blocks.
@@ -43,14 +47,33 @@ def _set_id(tokens: np.ndarray) -> int:
         return int(mix(np.array([tokens.sum(dtype=np.uint64) ^ mix(tokens).sum(dtype=np.uint64)]))[0].astype(np.int64))
 
 
-def _needed(n, percent: int):
-    """Shingles that a set of n has in common with any set it links with, at least."""
-    return -(-n * percent // 100)
+def _run(percent: int) -> int:
+    """Shingles that make a mark: two, where that leaves all linked sets a common one."""
+    return 2 if percent * percent > 5000 else 1
 
 
-def _shared_head(n, percent: int):
-    """Of the dealt-out shingles of two linked sets with n in the smaller one, so many are common."""
-    return 1 + n * (100 - percent) // 100
+def _common_marks(n: int, percent: int) -> int:
+    """Marks that a set of n shingles has in common with any set it links with, at least.
+
+    Sets with c common shingles and d others have at least c - d - 1 common pairs of
+    neighbours, since each other shingle parts one pair at most.
+    """
+    run = _run(percent)
+    return -(-n * (percent - (run - 1) * (100 - percent)) // 100) - (run - 1)
+
+
+def _dealt_in_common(n: int, percent: int) -> int:
+    """Of the dealt-out marks of two linked sets with n shingles in the smaller one, so many are common."""
+    return 1 + n * (100 - percent) // (100 * _run(percent))
+
+
+def _marks(tokens: np.ndarray, percent: int, whole: bool) -> np.ndarray:
+    """The marks of a set of sorted shingles: all, or those that are dealt out first."""
+    n = len(tokens)
+    if _run(percent) == 2:
+        with np.errstate(over="ignore"):
+            tokens = np.sort(mix(mix(tokens[:-1]) + tokens[1:]))
+    return tokens if whole else tokens[: max(0, len(tokens) - _common_marks(n, percent) + _dealt_in_common(n, percent))]
 
 
 def jaccard_groups(
@@ -113,17 +136,34 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
         describe, f"id {id_type}, text_id long, n long, set_id long"
     ).checkpoint()
 
-    held = _shared_shingles(texts, words, percent, parts(spark))
     sets = known.where("n > 0").groupBy("set_id").agg(F.min("n").alias("n"), F.min("text_id").alias("text_id"))
-    candidates = _candidate_groups(held, sets, percent)
-    links = _links(texts, sets.join(candidates, "set_id"), words, percent, block)
+    links = _links(texts, _candidates(texts, sets, words, percent, block), words, percent, block)
     reached = connected_components(links).select(F.col("node").alias("set_id"), "component")
 
     return known.join(reached, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
-def _shared_shingles(texts: DataFrame, words: int, percent: int, regions: int) -> DataFrame:
-    """Rows (token, set_id) of the dealt-out shingles that at least two sets hold."""
+def _candidates(texts: DataFrame, sets: DataFrame, words: int, percent: int, block: int) -> DataFrame:
+    """``sets`` (set_id, n, text_id) that may link with others, each with its group of ``candidates``."""
+    run, regions = _run(percent), parts(texts.sparkSession)
+    smallest = F.ceil(F.col("n") * percent / 100)  # that a set of n links with
+    least = 1 + F.floor(smallest * (100 - percent) / (100 * run))
+    found = sets.join(_candidate_groups(_held_marks(texts, words, percent, regions), sets.select("set_id", least.alias("least"))), "set_id").checkpoint()
+
+    # Chains of texts that are somewhat alike make groups that outgrow the tables. All marks of
+    # their sets, of which linked ones share more, take such groups apart.
+    sizes = found.groupBy("candidates").agg(F.count(F.lit(1)).alias("size"))
+    large = found.join(sizes.where(F.col("size") > block), "candidates").select(*sets.columns).checkpoint()
+    if large.isEmpty():
+        return found
+    own = texts.join(broadcast_if_small(large.select("text_id")), F.xxhash64("text") == F.col("text_id"), "left_semi")
+    least = F.greatest(F.lit(1), F.ceil(F.col("n") * (percent - (run - 1) * (100 - percent)) / 100) - (run - 1))
+    finer = _candidate_groups(_held_marks(own, words, percent, regions, whole=True), large.select("set_id", least.alias("least")))
+    return found.join(large, "set_id", "left_anti").unionByName(large.join(finer, "set_id"))
+
+
+def _held_marks(texts: DataFrame, words: int, percent: int, regions: int, whole: bool = False) -> DataFrame:
+    """Rows (token, set_id) of the dealt-out marks that at least two sets hold."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -131,7 +171,7 @@ def _shared_shingles(texts: DataFrame, words: int, percent: int, regions: int) -
             for s in shingle_sets(batch["text"], words):
                 if len(s) and (own := _set_id(s)) not in seen:
                     seen.add(own)
-                    heads.append(s[: len(s) - _needed(len(s), percent) + _shared_head(len(s), percent)])
+                    heads.append(_marks(s, percent, whole))
                     owners.append(own)
             if not heads:
                 continue
@@ -145,7 +185,7 @@ def _shared_shingles(texts: DataFrame, words: int, percent: int, regions: int) -
             to = np.searchsorted(token, np.arange(regions + 1) << 32)
             for home in range(regions):
                 part = slice(to[home], to[home + 1])
-                # One row stands for all of this batch's holders of a shared shingle; they need no meeting, so any place will do.
+                # One row stands for all of this batch's holders of a shared mark; they need no meeting, so any place will do.
                 for state, place, some in ((1, home, alone), (0, home, new & ~alone), (2, (home + owners[0]) % regions, ~alone)):
                     if some[part].any():
                         yield _blob(place, home, state, token[part][some[part]], owner[part][some[part]], np.array(owners))
@@ -177,7 +217,7 @@ def _shared_shingles(texts: DataFrame, words: int, percent: int, regions: int) -
 
 
 def _blob(region: int, home: int, state: int, tokens: np.ndarray, owner: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
-    """Shingles of one region by owner. state: 1 one set of the batch holds each, 0 a row stands for several, 2 settled already."""
+    """Marks of one region by owner. state: 1 one set of the batch holds each, 0 a row stands for several, 2 settled already."""
     order = np.argsort(owner, kind="stable")
     own, counts = np.unique(owner, return_counts=True)
     return pa.RecordBatch.from_pydict({
@@ -186,16 +226,16 @@ def _blob(region: int, home: int, state: int, tokens: np.ndarray, owner: np.ndar
     })
 
 
-def _candidate_groups(held: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _candidate_groups(held: DataFrame, least: DataFrame) -> DataFrame:
     """(set_id, candidates): linked sets are in one group, and sets without possible links in none.
 
-    Of a set's shared shingles, those that most sets hold are dropped as long as they
+    ``least`` says how many marks a set has in common with any that it links with.
+
+    Of a set's shared marks, those that most sets hold are dropped as long as they
     are fewer than what two linked sets must have in common; the rarest common one
-    then stays with both, and sets that keep a shingle in common are in one group.
+    then stays with both, and sets that keep a mark in common are in one group.
     """
     held = written(held)
-    smallest = F.ceil(F.col("n") * percent / 100)
-    least = sets.select("set_id", (1 + F.floor(smallest * (100 - percent) / 100)).alias("least"))
     able = held.groupBy("set_id").agg(F.count(F.lit(1)).alias("total")).join(least, "set_id").where("total >= least").select("set_id", "least").checkpoint()
     able_held = held.join(broadcast_if_small(able), "set_id")
     fame = able_held.groupBy("token").agg(F.count(F.lit(1)).alias("fame"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
