@@ -1,6 +1,7 @@
 """Reports over many months keep the dimension tables out of the driver's memory."""
 
 from vigencia.plans import report
+from vigencia.plans.accruals import valid_shares
 from vigencia.tables import SCHEMAS, read_tables
 
 
@@ -10,3 +11,10 @@ def test_no_dimension_table_is_broadcast(spark, scratch, capsys):
     report.monthly_report(read_tables(spark, scratch)).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_assignments_are_not_broadcast_to_find_valid_shares(spark, capsys):
+    assignments, members = (spark.createDataFrame([], SCHEMAS[name]) for name in ("assignments", "venture_members"))
+    days = spark.createDataFrame([], "ufuga_id long, desde_dt date")
+    valid_shares(assignments, members, days).explain()
+    assert "SortMergeJoin [ufuga_id" in capsys.readouterr().out

@@ -67,7 +67,7 @@ def valid_shares(assignments: DataFrame, venture_members: DataFrame, days: DataF
     """
     given = assignments.select("ufuga_id", "ute_id", "operador_id", "porcentaje_qt", "mediospp_sn", F.col("desde_dt").alias("v_from"), F.col("hasta_dt").alias("v_to"))
     valid = (F.col("v_from") <= F.col("desde_dt")) & (F.col("v_to").isNull() | (F.col("v_to") >= F.col("desde_dt")))
-    own = days.join(given.distinct(), "ufuga_id").where(valid)
+    own = days.join(given.distinct().hint("merge"), "ufuga_id").where(valid)  # too large for the driver's memory
     direct = own.where("operador_id is not null").select("ufuga_id", "desde_dt", "operador_id", percent_weight(F.col("porcentaje_qt"), F.lit(None)).alias("w"))
     members = venture_members.select("ute_id", F.col("operador_id").alias("member"), F.col("porcentaje_qt").alias("part")).distinct()
     shared = own.where("operador_id is null").join(members, "ute_id").select(
