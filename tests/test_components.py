@@ -37,6 +37,20 @@ def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_rounds_take_few_tasks(spark):
+    context, adaptive = spark.sparkContext, spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that every shuffle has all its tasks
+    context.setJobGroup("components of a chain", "")
+    try:
+        assert connected_components(spark.createDataFrame([(i, i + 1) for i in range(60)], "a long, b long")).count() == 61
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    tracker = context.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup("components of a chain") for s in tracker.getJobInfo(j).stageIds}
+    assert sum(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s))) < 600
+
+
 def test_numbers_and_totals_have_no_gaps(spark):
     rows = spark.range(400).select("id", F.xxhash64("id").alias("h"), F.when(F.col("id") < 300, 1).otherwise(F.col("id") % 5).alias("g"))
     total = 0

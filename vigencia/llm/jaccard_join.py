@@ -159,7 +159,7 @@ def _candidates(texts: DataFrame, sets: DataFrame, words: int, percent: int, blo
     own = texts.join(broadcast_if_small(large.select("text_id")), F.xxhash64("text") == F.col("text_id"), "left_semi")
     least = F.greatest(F.lit(1), F.ceil(F.col("n") * (percent - (run - 1) * (100 - percent)) / 100) - (run - 1))
     finer = _candidate_groups(_held_marks(own, words, percent, regions, whole=True), large.select("set_id", least.alias("least")))
-    return found.join(large, "set_id", "left_anti").unionByName(large.join(finer, "set_id"))
+    return found.join(large, "set_id", "left_anti").unionByName(large.join(finer, "set_id")).checkpoint()
 
 
 def _held_marks(texts: DataFrame, words: int, percent: int, regions: int, whole: bool = False) -> DataFrame:
@@ -253,7 +253,7 @@ def _links(texts: DataFrame, members: DataFrame, words: int, percent: int, block
     """Edges (a, b) between set ids that connect exactly what links connect."""
     spark = texts.sparkSession
     spread = 4 * parts(spark)
-    members = number_in_group(members, "candidates", F.col("set_id"), "place").withColumn("block", F.floor(F.col("place") / block))
+    members = number_in_group(members, "candidates", F.col("set_id"), "place").withColumn("block", F.floor(F.col("place") / block)).checkpoint()
     sizes = members.groupBy("candidates").agg((F.max("block") + 1).alias("blocks"), F.count(F.lit(1)).alias("size")).where("size > 1")
     members = members.join(sizes, "candidates").select("text_id", "set_id", "candidates", "place", "block", "blocks").checkpoint()
 
@@ -303,4 +303,4 @@ def _links(texts: DataFrame, members: DataFrame, words: int, percent: int, block
     guests = apart.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     across = everyone.select(*columns, "turn").unionByName(guests.select(*columns, "turn")).distinct()
     across = across.withColumn("block", F.col("block") * F.lit(2**31) + F.col("turn"))
-    return links.unionByName(grow(across.select(columns)).select("a", "b"))
+    return links.unionByName(grow(across.select(columns).checkpoint()).select("a", "b"))

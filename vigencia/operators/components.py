@@ -24,12 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Every edge points from the larger node to the smaller one; loops keep lone nodes.
     e = known.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     while True:
-        both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        far = both.where("b >= a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        e = far.distinct()
-        low = e.groupBy("a").agg(F.min("b").alias("m"))
-        e = e.join(low, "a").select(F.explode(F.array(
+        ends = e.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
+        low = ends.groupBy("e.a").agg(F.min("e.b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        far = e.select(F.col("b").alias("a"), F.col("a").alias("far")).join(low, "a").select(F.col("far").alias("a"), F.col("m").alias("b"))
+        low = far.groupBy("a").agg(F.min("b").alias("m"))
+        e = far.join(low, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))
         )).alias("e")).select("e.a", "e.b").distinct().checkpoint()
         spare, above = e.agg(
