@@ -60,6 +60,25 @@ def test_later_restatements_do_not_change_features(spark):
     assert {k[0]: k[1:3] for k in known} == {D(2020, 1, 1): (0, 0), D(2020, 2, 1): (1, 1), D(2020, 3, 1): (2, 0.5)}
 
 
+def test_scores_come_from_features_computed_once(spark):
+    rows = [
+        (k, v, Decimal(1), Decimal(1), D(y, 1, 1), D(y, 1, 31), dt.datetime(y, 2, v))
+        for k in range(8) for y in (2018, 2019, 2021) for v in range(1, 2 + k % 2)
+    ]
+    scored = models.restatement_risk_model(tables(spark, population=rows))
+    assert scored.inputFiles()  # the kept features; the tables themselves have no files
+    assert bag(scored.select("uftrg_id", "desde_dt", "restated")) == Counter((k, D(2021, 1, 1), k % 2) for k in range(8))
+
+
+def test_repeated_dimension_rows_leave_one_row_a_fact(spark):
+    towns = [("M", "n", kind, None, None) for kind in ("RUR", "URB", None)] * 2
+    t = tables(
+        spark, population=[(1, 1, Decimal(1), Decimal(1), D(2020, 1, 1), D(2020, 1, 31), dt.datetime(2020, 2, 1))], municipalities=towns,
+        municipal_services=[(5, "M", "02", 0, None, None), (5, "M", "01", 0, None, None), (5, "X", "09", 0, None, None)], contract_services=[(1, 1, 5, None, None)] * 2,
+    )
+    assert bag(models.fact_features(t).select("uftrg_id", "tprec_id", "tpent_id")) == Counter([(1, "02", "URB")])
+
+
 def test_municipality_spells(spark):
     a, b, c = ("M", "n", "URB", D(2017, 1, 1), None), ("M", "n", "RUR", D(2017, 6, 1), D(2017, 7, 1)), ("M", "n", "MET", D(2016, 1, 1), D(2016, 12, 31))
     inverted = ("M", "n", "TUR", D(2018, 1, 1), D(2017, 1, 1))

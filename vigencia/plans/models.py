@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import unicodedata
+import uuid
 
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from vigencia.operators.components import connected_components
+from vigencia.session import shared_dir
 from vigencia.tables import Tables
 
 # --- Restatement risk -------------------------------------------------------------
@@ -54,9 +56,12 @@ def fact_features(t: Tables) -> DataFrame:
         F.get("loads", F.lit(0)).alias("first_load"), F.get("loads", F.lit(1)).alias("second_load"),
     )
     # The window sorts one row per service and day of loading.
-    events = keys.select("uftrg_id", F.col("first_load").alias("day"), F.lit(1).alias("new"), F.lit(0).alias("again")).unionByName(
-        keys.select("uftrg_id", F.col("second_load").alias("day"), F.lit(0).alias("new"), F.lit(1).alias("again"))
-    ).where("day is not null").groupBy("uftrg_id", "day").agg(F.sum("new").alias("new"), F.sum("again").alias("again"))
+    events = keys.select("uftrg_id", F.explode(F.array(
+        F.struct(F.col("first_load").alias("day"), F.lit(1).alias("new"), F.lit(0).alias("again")),
+        F.struct(F.col("second_load").alias("day"), F.lit(0).alias("new"), F.lit(1).alias("again")),
+    )).alias("_e")).select("uftrg_id", "_e.*").where("day is not null").groupBy("uftrg_id", "day").agg(
+        F.sum("new").alias("new"), F.sum("again").alias("again")
+    )
     before = Window.partitionBy("uftrg_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     history = events.select(
         "uftrg_id", F.col("day").alias("first_load"), F.sum("new").over(before).cast("double").alias("prior_keys"),
@@ -67,13 +72,11 @@ def fact_features(t: Tables) -> DataFrame:
     keys = keys.withColumn("load_lag", F.coalesce(lag, F.lit(0)).cast("double"))
     keys = keys.withColumn("month", F.month("desde_dt").cast("double"))
     keys = keys.withColumn("mid_month", (F.dayofmonth("desde_dt") != 1).cast("double"))
-    service = (
-        t["contract_services"].select("uftrg_id", "muntr_id")
-        .join(t["municipal_services"].select("muntr_id", "tprec_id", "elmun_id"), "muntr_id")
-        .join(t["municipalities"].select("elmun_id", "tpent_id"), "elmun_id")
-        .groupBy("uftrg_id")
-        .agg(F.max("tprec_id").alias("tprec_id"), F.max("tpent_id").alias("tpent_id"))
-    )
+    # Largest codes are taken before each join, so that repeated dimension rows don't multiply.
+    town = t["municipalities"].groupBy("elmun_id").agg(F.max("tpent_id").alias("tpent_id"))
+    codes = [F.max("tprec_id").alias("tprec_id"), F.max("tpent_id").alias("tpent_id")]
+    collected = t["municipal_services"].join(town, "elmun_id").groupBy("muntr_id").agg(*codes)
+    service = t["contract_services"].select("uftrg_id", "muntr_id").join(collected, "muntr_id").groupBy("uftrg_id").agg(*codes)
     keys = keys.join(service, "uftrg_id", "left")
     return keys.fillna({"tprec_id": "none", "tpent_id": "none"})
 
@@ -94,9 +97,13 @@ def restatement_risk_model(t: Tables, train_before: dt.date = TRAIN_BEFORE) -> D
     """Train on fact keys of periods before ``train_before``, score the later ones.
 
     Returns the held-out keys with their label and the predicted probability
-    of a restatement.
+    of a restatement. Training reads the features several times and scoring once
+    more, so they are computed once and kept in the shared folder.
     """
-    data = fact_features(t)
+    spark = t["population"].sparkSession
+    kept = f"{shared_dir(spark)}/restatement-features-{uuid.uuid4().hex}"
+    fact_features(t).write.parquet(kept)
+    data = spark.read.parquet(kept)
     train = data.where(F.col("desde_dt") < F.lit(train_before))
     test = data.where(F.col("desde_dt") >= F.lit(train_before))
     model = restatement_pipeline().fit(train)
